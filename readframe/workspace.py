@@ -60,3 +60,16 @@ def local_path(path: str) -> str:
         while path.startswith("//"):
             path = path[1:]
     return os.path.abspath(path)
+
+
+def ship_by_value(module_name: str) -> None:
+    """Send a module's Python functions to workers by value.
+
+    Functions that run inside tasks (pandas UDFs, state functions) then work
+    even where the package is not installed on the workers.
+    """
+    import sys
+
+    from pyspark import cloudpickle
+
+    cloudpickle.register_pickle_by_value(sys.modules[module_name])
