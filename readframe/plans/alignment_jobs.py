@@ -17,6 +17,7 @@ from readframe.plans.inputs import DEFAULT_RUN, alignments, genome
 from readframe.sources.intervals import read_intervals
 from readframe.sources.sam import ALIGNMENT_COLUMNS, alignment_spans as _spans
 from readframe.sources.tables import table
+from readframe.plans.sql_fragments import ALIGNMENTS_CTE, BAD_CIGAR_EXPR, WALK_CTE
 
 
 def read_sam(spark: SparkSession, root: str) -> DataFrame:
@@ -184,3 +185,73 @@ def merge_alignments(spark: SparkSession, root: str) -> DataFrame:
     sets = [aln.where(F.col("read_group").eqNullSafe(F.lit(g))) for g in groups]
     out = merge_alignments_df(sets, contigs)
     return out.select(*ALIGNMENT_COLUMNS, "chrom_group", "rank")
+
+
+# --- reference SQL (DuckDB) for the tests ----------------------------------
+
+_REF_END = (
+    "CASE WHEN cigar IS NOT NULL AND regexp_full_match(cigar, '([0-9]+[MIDNSHP=X])+') "
+    "AND NOT regexp_matches(cigar, '(^|[MIDNSHP=X])0+[MIDNSHP=X]') "
+    "THEN pos + COALESCE(list_sum(list_transform(regexp_extract_all(cigar, '([0-9]+)[MDN=X]', 1), lambda x: CAST(x AS BIGINT))), 0) - 1 "
+    "ELSE pos END"
+)
+
+# Reads covering each position, from a per-row CIGAR walk.
+DEPTH_SQL = f"""
+WITH {ALIGNMENTS_CTE},
+walk_src AS (
+  SELECT row_number() OVER () AS rid, * FROM aln
+  WHERE (flag & 1796) = 0 AND pos IS NOT NULL AND seq IS NOT NULL AND cigar IS NOT NULL AND NOT {BAD_CIGAR_EXPR}
+),
+{WALK_CTE}
+SELECT sample, contig, bpos AS pos, count(*) AS depth FROM m_bases GROUP BY sample, contig, bpos
+"""
+
+# Reads per chromosome group, all 23 groups listed.
+CHROM_GROUP_SUMMARY_SQL = f"""
+WITH {ALIGNMENTS_CTE},
+groups AS (SELECT 'chr' || CAST(i AS VARCHAR) AS chrom_group FROM range(1, 24) t(i)),
+placed AS (
+  SELECT CASE WHEN contig IN ('chrX', 'chrY', 'chrM') THEN 'chr23'
+              WHEN regexp_full_match(contig, 'chr([1-9]|1[0-9]|2[0-2])') THEN contig END AS chrom_group
+  FROM aln
+)
+SELECT 'heart' AS run, g.chrom_group, CAST(count(p.chrom_group) AS BIGINT) AS reads
+FROM groups g LEFT JOIN placed p ON p.chrom_group = g.chrom_group GROUP BY g.chrom_group
+"""
+
+# Flag categories per read group.
+ALIGNMENT_FLAG_SUMMARY_SQL = f"""
+WITH {ALIGNMENTS_CTE},
+f AS (SELECT *, (flag & 2304) = 0 AS prim,
+        (flag & 1) <> 0 AND (flag & 12) = 0 AS both_mapped FROM aln)
+SELECT read_group, count(*) AS total,
+  count(*) FILTER (WHERE flag & 256 <> 0) AS secondary,
+  count(*) FILTER (WHERE flag & 2048 <> 0) AS supplementary,
+  count(*) FILTER (WHERE flag & 1024 <> 0) AS duplicates,
+  count(*) FILTER (WHERE flag & 512 <> 0) AS qc_fail,
+  count(*) FILTER (WHERE flag & 4 = 0) AS mapped,
+  count(*) FILTER (WHERE prim AND flag & 1 <> 0) AS paired,
+  count(*) FILTER (WHERE prim AND flag & 64 <> 0) AS read1,
+  count(*) FILTER (WHERE prim AND flag & 128 <> 0) AS read2,
+  count(*) FILTER (WHERE prim AND flag & 3 = 3 AND flag & 4 = 0) AS proper,
+  count(*) FILTER (WHERE prim AND both_mapped) AS both_mapped,
+  count(*) FILTER (WHERE prim AND flag & 9 = 9 AND flag & 4 = 0) AS singletons,
+  count(*) FILTER (WHERE prim AND both_mapped AND mate_contig <> contig) AS mate_other_contig,
+  count(*) FILTER (WHERE prim AND both_mapped AND mate_contig <> contig AND mapq >= 5) AS mate_other_contig_q5
+FROM f GROUP BY read_group
+"""
+
+# Covered extent per contig cut into 1,000-base regions.
+REGION_MANIFEST_SQL = f"""
+WITH {ALIGNMENTS_CTE},
+ext AS (
+  SELECT contig, max({_REF_END}) AS extent FROM aln
+  WHERE flag & 4 = 0 AND contig IS NOT NULL AND pos IS NOT NULL GROUP BY contig
+),
+r AS (SELECT contig, extent, unnest(range(0, CAST((extent - 1) // 1000 + 1 AS BIGINT))) AS region_no FROM ext WHERE extent >= 1)
+SELECT contig, CAST(region_no AS BIGINT) AS region_no, CAST(region_no * 1000 + 1 AS BIGINT) AS start,
+  CAST(least((region_no + 1) * 1000, extent) AS BIGINT) AS "end",
+  contig || '.bam.' || lpad(CAST(region_no AS VARCHAR), 4, '0') AS region_key
+FROM r
+"""

@@ -13,6 +13,7 @@ from readframe.sources import store
 from readframe.sources.tables import table
 from readframe.sources.vcf import read_vcf as _read_vcf
 from readframe.workspace import store_root
+from readframe.plans.sql_fragments import GENOME_CTE
 
 CALL_SCHEMA = (
     "sample string, contig string, pos bigint, id string, ref string, alt string, qual double, "
@@ -62,3 +63,64 @@ def concat_and_filter_calls(spark: SparkSession, root: str) -> DataFrame:
     kept = cl.filter_variants(cl.concat_variants(table(spark, root, "region_calls"), contigs))
     write_vcf_df(spark, kept, contigs, by_group=False)
     return kept
+
+
+# --- reference SQL (DuckDB) for the tests ----------------------------------
+
+_CONCAT = f"""
+{GENOME_CTE},
+calls AS (
+  SELECT DISTINCT sample, chrom AS contig, pos, NULLIF(id, '.') AS id, ref, alt, qual, NULLIF(filter, '.') AS filter, info, genotype
+  FROM region_calls
+),
+ranked AS (
+  SELECT c.*, row_number() OVER (PARTITION BY c.sample ORDER BY d.contig_rank NULLS LAST, c.contig COLLATE "C", c.pos,
+    c.ref COLLATE "C", c.alt COLLATE "C", c.qual, c.id, c.filter, c.info, c.genotype) AS rank
+  FROM calls c LEFT JOIN contig_dict d ON c.contig = d.contig
+)"""
+
+# Per-region calls once per sample, in genome order.
+CONCAT_VARIANTS_SQL = f"""
+WITH {_CONCAT}
+SELECT sample, contig, pos, id, ref, alt, qual, filter, info, genotype, rank FROM ranked
+"""
+
+# Known indels merged into realignment targets.
+KNOWN_INDEL_TARGETS_SQL = f"""
+WITH {GENOME_CTE},
+ev AS (
+  SELECT DISTINCT k.chrom AS contig, k.pos AS start, k.pos + greatest(length(k.ref), 2) - 1 AS "end"
+  FROM (SELECT chrom, pos, ref, unnest(string_split(alt, ',')) AS a FROM known_variants) k
+  JOIN contig_dict d ON d.contig = k.chrom
+  WHERE length(k.a) <> length(k.ref)
+),
+b AS (
+  SELECT *, CASE WHEN max("end") OVER (PARTITION BY contig ORDER BY start, "end" ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) IS NULL
+     OR start > max("end") OVER (PARTITION BY contig ORDER BY start, "end" ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) + 10 THEN 1 ELSE 0 END AS brk
+  FROM ev
+),
+g AS (SELECT *, sum(brk) OVER (PARTITION BY contig ORDER BY start, "end" ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS grp FROM b)
+SELECT contig, min(start) AS start, max("end") AS "end" FROM g GROUP BY contig, grp HAVING max("end") - min(start) + 1 <= 500
+"""
+
+# Call-set summary per sample.
+CALL_QC_SUMMARY_SQL = f"""
+WITH {_CONCAT},
+known AS (SELECT DISTINCT chrom AS contig, pos, ref, unnest(string_split(alt, ',')) AS alt FROM known_variants),
+c AS (
+  SELECT r.*, (regexp_matches(r.info, '(^|;)INDEL(;|=|$)') OR list_bool_or(list_transform(string_split(r.alt, ','), lambda a: length(a) <> length(r.ref)))) AS indel,
+    contains(r.alt, ',') AS multi,
+    EXISTS (SELECT 1 FROM known k WHERE k.contig = r.contig AND k.pos = r.pos AND k.ref = r.ref AND k.alt = r.alt) AS is_known
+  FROM ranked r
+),
+t AS (
+  SELECT *, NOT indel AND NOT multi AND (upper(ref) || upper(alt)) IN ('AG', 'GA', 'CT', 'TC') AS ti, NOT indel AND NOT multi AS bi FROM c
+)
+SELECT sample, count(*) AS calls, count(*) FILTER (WHERE NOT indel) AS snps, count(*) FILTER (WHERE indel) AS indels,
+  count(*) FILTER (WHERE multi) AS multiallelic, count(*) FILTER (WHERE ti) AS transitions,
+  count(*) FILTER (WHERE bi AND NOT ti) AS transversions,
+  CASE WHEN count(*) FILTER (WHERE bi AND NOT ti) > 0 THEN count(*) FILTER (WHERE ti) / count(*) FILTER (WHERE bi AND NOT ti) END AS ti_tv,
+  count(*) FILTER (WHERE starts_with(genotype, '0/1')) AS het, count(*) FILTER (WHERE starts_with(genotype, '1/1')) AS hom_alt,
+  count(*) FILTER (WHERE is_known) AS known, count(*) FILTER (WHERE is_known) / count(*) AS known_fraction
+FROM t GROUP BY sample
+"""

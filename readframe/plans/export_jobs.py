@@ -226,3 +226,57 @@ def merge_covariate_files(spark: SparkSession, root: str) -> DataFrame:
 
 def write_recal_table(spark: SparkSession, root: str) -> DataFrame:
     return write_recal_table_df(spark, merged_covariates(spark, root), _out_dir(spark, "recal"))
+
+
+# --- reference SQL (DuckDB) for the tests ----------------------------------
+
+# Interval lines parsed; comments, blanks and bad lines skipped.
+READ_INTERVALS_SQL = r"""
+WITH l AS (
+  SELECT file, line_no, regexp_replace(line, '^[ \t\r\n]+|[ \t\r\n]+$', '', 'g') AS t
+  FROM (SELECT DISTINCT file, line_no, line FROM interval_lines)
+),
+p AS (
+  SELECT file, line_no, regexp_extract(t, '^(.+):([0-9]+)(-([0-9]+))?$', 1) AS contig,
+    TRY_CAST(regexp_extract(t, '^(.+):([0-9]+)(-([0-9]+))?$', 2) AS BIGINT) AS start,
+    CASE WHEN regexp_extract(t, '^(.+):([0-9]+)(-([0-9]+))?$', 4) = '' THEN TRY_CAST(regexp_extract(t, '^(.+):([0-9]+)(-([0-9]+))?$', 2) AS BIGINT)
+         ELSE TRY_CAST(regexp_extract(t, '^(.+):([0-9]+)(-([0-9]+))?$', 4) AS BIGINT) END AS "end"
+  FROM l WHERE length(t) > 0 AND NOT starts_with(t, '#') AND regexp_full_match(t, '(.+):([0-9]+)(-([0-9]+))?')
+)
+SELECT file, line_no, contig, start, "end" FROM p WHERE start IS NOT NULL AND "end" IS NOT NULL AND "end" >= start
+"""
+
+_RECAL_ROWS = r"""
+l AS (
+  SELECT file, line_no, regexp_replace(line, '^[ \t\r\n]+|[ \t\r\n]+$', '', 'g') AS t
+  FROM (SELECT DISTINCT file, line_no, line FROM covariate_lines)
+),
+d AS (
+  SELECT file, line_no, string_split(t, ',') AS f FROM l
+  WHERE length(t) > 0 AND NOT starts_with(t, '#') AND split_part(t, ',', 1) <> 'rg'
+),
+ok AS (
+  SELECT file, line_no, f[1] AS read_group, TRY_CAST(f[2] AS INTEGER) AS q, TRY_CAST(f[3] AS INTEGER) AS position, f[4] AS dinuc,
+    TRY_CAST(f[5] AS BIGINT) AS observations, TRY_CAST(f[6] AS BIGINT) AS mismatches, TRY_CAST(f[7] AS INTEGER) AS q_empirical
+  FROM d WHERE len(f) = 7 AND regexp_full_match(f[2], '-?[0-9]+') AND regexp_full_match(f[3], '-?[0-9]+')
+    AND regexp_full_match(f[5], '-?[0-9]+') AND regexp_full_match(f[6], '-?[0-9]+') AND regexp_full_match(f[7], '-?[0-9]+')
+)"""
+
+# Covariate CSV data lines as typed rows.
+READ_RECAL_TABLE_SQL = f"""
+WITH {_RECAL_ROWS}
+SELECT * FROM ok
+"""
+
+# Partial covariate tables summed per key, ranked by q, position, dinuc, read group.
+MERGE_COVARIATE_FILES_SQL = f"""
+WITH {_RECAL_ROWS},
+m AS (
+  SELECT read_group, q, position, dinuc, sum(observations) AS observations, sum(mismatches) AS mismatches
+  FROM ok GROUP BY read_group, q, position, dinuc
+)
+SELECT read_group, q, position, dinuc, CAST(observations AS BIGINT) AS observations, CAST(mismatches AS BIGINT) AS mismatches,
+  CAST(least(round(-10 * log10((mismatches + 1) / (observations + 1))), 50) AS INTEGER) AS q_empirical,
+  row_number() OVER (ORDER BY q, position, dinuc COLLATE "C", read_group COLLATE "C") AS rank
+FROM m
+"""
