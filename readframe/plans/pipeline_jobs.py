@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from readframe.functions.sequence import CHROM_GROUPS, chrom_group
 from readframe.operators import genotype
 from readframe.operators.intervals import realignment_targets as _realignment_targets
+from readframe.operators import realign as _realign
 from readframe.plans.export_jobs import qual_text
 from readframe.plans.inputs import DEFAULT_RUN, alignments, genome
 from readframe.sources import store
@@ -28,6 +29,23 @@ def realignment_targets(spark: SparkSession, root: str) -> DataFrame:
     return _realignment_targets(alignments(spark, root), table(spark, root, "known_variants"), contigs)
 
 
+def realign_indels(spark: SparkSession, root: str, lod: float = 5.0) -> DataFrame:
+    """Reads moved onto the best indel haplotype seen in the reads of their target."""
+    blocks, contigs = genome(spark, root)
+    aln = alignments(spark, root)
+    targets = _realignment_targets(aln, table(spark, root, "known_variants"), contigs)
+    return _realign.realign(aln, targets, blocks, contigs, _realign.observed_candidates(aln), lod)
+
+
+def realign_known_indels(spark: SparkSession, root: str, lod: float = 0.4) -> DataFrame:
+    """Reads moved onto the best known indel haplotype of their target."""
+    blocks, contigs = genome(spark, root)
+    aln = alignments(spark, root)
+    known = table(spark, root, "known_variants")
+    targets = _realignment_targets(aln, known, contigs)
+    return _realign.realign(aln, targets, blocks, contigs, _realign.known_candidates(known), lod)
+
+
 def snp_vcf_line() -> F.Column:
     pl = F.array_join(F.transform("pl", lambda x: x.cast("string")), ",")
     info = F.format_string("DP=%d;MQ=%.2f", F.col("dp"), F.col("mq"))
