@@ -47,7 +47,7 @@ def store_calls_df(spark: SparkSession, calls: DataFrame, run: str, root: str |
     """Store a run's calls by chromosome group and return the whole store read back."""
     root = root or f"{store_root(spark)}/calls"
     grouped = calls.withColumn("chrom_group", chrom_group("contig")).where(F.col("chrom_group").isNotNull())
-    store.write_run(grouped, root, run)
+    store.write_run(grouped, root, run, ("sample", "contig", "pos"))
     return store.read_runs(spark, root, CALL_SCHEMA)
 
 

@@ -45,7 +45,7 @@ def write_alignments_df(spark: SparkSession, aln: DataFrame, run: str, root: str
             "is_duplicate": fl.any_set(fl.DUPLICATE),
         }
     ).where(F.col("chrom_group").isNotNull())
-    store.write_run(rows, root, run)
+    store.write_run(rows, root, run, ("contig", "pos", "qname", "flag"))
     return read_alignments_df(spark, root)
 
 

@@ -6,16 +6,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from readframe.functions.sequence import CHROM_GROUPS, chrom_group
-from readframe.operators import genotype
+from readframe.functions import flags as fl
+from readframe.functions.ordering import rank_within
+from readframe.operators import align, duplicates, genotype, pairing, recalibrate
+from readframe.operators import calls as cl
 from readframe.operators.intervals import realignment_targets as _realignment_targets
 from readframe.operators import realign as _realign
-from readframe.plans.export_jobs import qual_text
-from readframe.plans.inputs import DEFAULT_RUN, alignments, genome
+from readframe.plans.export_jobs import qual_text, read_alignments_df, write_alignments_df
+from readframe.plans.inputs import DEFAULT_RUN, alignments, genome, reads
 from readframe.sources import store
 from readframe.sources.tables import table
 from readframe.sources.text import read_numbered_lines
 from readframe.sources.writers import write_named_files
-from readframe.workspace import store_root
+from readframe.workspace import cut_lineage, store_root
 
 SNP_CALL_SCHEMA = (
     "sample string, contig string, pos bigint, ref string, alt string, qual double, filter string, gt string, "
@@ -82,9 +85,108 @@ def call_snps_by_group(spark: SparkSession, root: str, run: str = DEFAULT_RUN, c
     grouped = calls.withColumn("chrom_group", chrom_group("contig")).where(F.col("chrom_group").isNotNull())
     grouped = grouped.select(*SNP_CALL_COLUMNS, "chrom_group")
     calls_root = f"{store_root(spark)}/snp_calls"
-    vdir = store.write_run(grouped, calls_root, run)
+    vdir = store.write_run(grouped, calls_root, run, ("sample", "contig", "pos"))
     stored = store.read_runs(spark, calls_root, SNP_CALL_SCHEMA, runs=[run])
     write_group_vcfs(spark, stored, contigs, f"{vdir}/vcf")
     return stored.select(
         "sample", "contig", "pos", "ref", "alt", "qual", "filter", "gt", "dp", "ad_ref", "ad_alt", "gq", "pl", "mq", "chrom_group"
     )
+
+
+# --- alignment of FASTQ pairs ---------------------------------------------
+
+def pair_alignments_df(r: DataFrame, blocks: DataFrame, contigs: DataFrame, max_insert: int = pairing.DEFAULT_MAX_INSERT) -> DataFrame:
+    """Placements of every mate, paired and rescued; placements are computed once."""
+    hits = cut_lineage(align.align_reads(r, blocks, contigs))
+    return pairing.pair_alignments(hits, r, blocks, contigs, max_insert)
+
+
+def pair_alignments(spark: SparkSession, root: str, max_insert: int = pairing.DEFAULT_MAX_INSERT) -> DataFrame:
+    """SAM records of both mates of every read pair of the run."""
+    blocks, contigs = genome(spark, root)
+    return pair_alignments_df(reads(spark, root), blocks, contigs, max_insert)
+
+
+def lane_alignments(spark: SparkSession, root: str, library: str | None = None, platform: str = "Illumina") -> DataFrame:
+    """Mapped paired records with read groups: each lane is a group, the individual is its name's first field."""
+    blocks, contigs = genome(spark, root)
+    paired = pair_alignments_df(reads(spark, root), blocks, contigs)
+    mapped = paired.where(fl.none_set(fl.UNMAPPED))
+    indiv = F.regexp_extract(F.col("sample"), r"^([^_]+)", 1)
+    return mapped.select(
+        "qname", "flag", "contig", "pos", "mapq", "cigar", "mate_contig", "mate_pos", "tlen", "seq", "qual",
+        F.col("sample").alias("read_group"), indiv.alias("sample"),
+        (F.lit(library) if library else F.concat(indiv, F.lit(".LIB1"))).alias("library"), F.lit(platform).alias("platform"),
+        F.create_map(F.lit("RG"), F.col("sample"), F.lit("NM"), F.col("edits").cast("string")).alias("tags"),
+    )
+
+
+def align_lanes(spark: SparkSession, root: str, run: str = DEFAULT_RUN) -> DataFrame:
+    """Align the run's pairs, keep mapped reads, store them by chromosome group in genome order."""
+    _, contigs = genome(spark, root)
+    aln = lane_alignments(spark, root)
+    path = f"{store_root(spark)}/lane_alignments"
+    write_alignments_df(spark, aln, run, path)
+    return read_alignments_df(spark, path, [run])
+
+
+def fastq_to_vcf(spark: SparkSession, root: str, run: str = DEFAULT_RUN, call_conf: float = 30.0, emit_conf: float = 0.0) -> DataFrame:
+    """FASTQ pairs to SNP calls: align, mark duplicates, realign at known indels, call, label, one VCF per group."""
+    blocks, contigs = genome(spark, root)
+    aln = cut_lineage(lane_alignments(spark, root))
+    aln = duplicates.mark_duplicates(aln)
+    known = table(spark, root, "known_variants")
+    targets = _realignment_targets(aln, known, contigs)
+    aln = _realign.realign(aln, targets, blocks, contigs, _realign.known_candidates(known), 0.4)
+    calls = genotype.apply_confidence(genotype.call_snps(aln, blocks), call_conf, emit_conf)
+    grouped = calls.withColumn("chrom_group", chrom_group("contig")).where(F.col("chrom_group").isNotNull())
+    grouped = grouped.select(*SNP_CALL_COLUMNS, "chrom_group")
+    calls_root = f"{store_root(spark)}/fastq_calls"
+    vdir = store.write_run(grouped, calls_root, run, ("sample", "contig", "pos"))
+    stored = store.read_runs(spark, calls_root, SNP_CALL_SCHEMA, runs=[run])
+    write_group_vcfs(spark, stored, contigs, f"{vdir}/vcf")
+    return stored.select(*SNP_CALL_COLUMNS, "chrom_group")
+
+
+# --- refinement and the draft calling path ---------------------------------
+
+def refine_alignments(spark: SparkSession, root: str, run: str = DEFAULT_RUN, lod: float = 5.0) -> DataFrame:
+    """Remove duplicates, realign at targets from observed and known indels, store per group."""
+    blocks, contigs = genome(spark, root)
+    known = table(spark, root, "known_variants")
+    aln = cut_lineage(duplicates.remove_duplicates(alignments(spark, root)))
+    targets = _realignment_targets(aln, known, contigs)
+    cands = _realign.observed_candidates(aln).unionByName(_realign.known_candidates(known)).distinct()
+    moved = _realign.realign(aln, targets, blocks, contigs, cands, lod)
+    path = f"{store_root(spark)}/refined_alignments"
+    write_alignments_df(spark, moved, run, path)
+    return read_alignments_df(spark, path, [run])
+
+
+def pileup_call_records(calls: DataFrame) -> DataFrame:
+    """Pileup calls as VCF-style call rows with DP, MQ, DP4 and INDEL in INFO."""
+    dp4 = F.array_join(F.transform("dp4", lambda x: F.coalesce(x, F.lit(0)).cast("string")), ",")
+    info = F.concat(
+        F.when(F.col("is_indel"), F.lit("INDEL;")).otherwise(F.lit("")),
+        F.format_string("DP=%d;MQ=%d;DP4=", F.col("dp"), F.round("mq").cast("int")), dp4,
+    )
+    return calls.select(
+        "sample", "contig", "pos", F.lit(None).cast("string").alias("id"), "ref", "alt", F.round("qual", 2).alias("qual"),
+        F.lit(None).cast("string").alias("filter"), info.alias("info"), F.col("gt").alias("genotype"),
+    )
+
+
+def recalibrated_calling(spark: SparkSession, root: str) -> DataFrame:
+    """Mark duplicates, realign at known indels, recalibrate qualities, call from the pileup, filter."""
+    blocks, contigs = genome(spark, root)
+    known = table(spark, root, "known_variants")
+    aln = duplicates.mark_duplicates(alignments(spark, root))
+    targets = _realignment_targets(aln, known, contigs)
+    aln = cut_lineage(_realign.realign(aln, targets, blocks, contigs, _realign.known_candidates(known), 0.4))
+    recal = recalibrate.merge_recal_tables(recalibrate.count_covariates(aln, blocks, known))
+    fixed = recalibrate.apply_recalibration(aln, recal)
+    calls = pileup_call_records(genotype.call_pileup_variants(fixed, blocks))
+    ordered = cl.contig_order(calls, contigs)
+    order = [F.asc_nulls_last(c) for c in ("_rank", "contig", "pos", "ref", "alt")]
+    ranked = rank_within(ordered, order, groups=["sample"]).select(*cl.CALL_COLUMNS, F.col("rank").cast("long"))
+    return cl.filter_variants(ranked)

@@ -46,11 +46,24 @@ def new_version() -> str:
     return f"{int(time.time() * 1000):015d}-{uuid.uuid4().hex[:8]}"
 
 
-def write_run(df: DataFrame, root: str, run: str, partition_by: tuple[str, ...] = ("chrom_group",)) -> str:
-    """Write one run's rows as a new version; returns the version folder."""
+def write_run(
+    df: DataFrame,
+    root: str,
+    run: str,
+    order: tuple[str, ...],
+    partition_by: tuple[str, ...] = ("chrom_group",),
+) -> str:
+    """Write one run's rows as a new version; returns the version folder.
+
+    Rows are range-partitioned on the partition columns and then ``order``,
+    so a large group spreads over many tasks instead of landing in one,
+    each task writes few group folders, and the files of a group, taken in
+    name order, hold its rows in ``order``.
+    """
     path = f"{root.rstrip('/')}/run={run}/version={new_version()}"
-    out = df.drop("run")
-    out.repartition(*partition_by).sortWithinPartitions(*partition_by).write.partitionBy(*partition_by).parquet(path)
+    keys = [*partition_by, *order]
+    out = df.drop("run").repartitionByRange(*keys).sortWithinPartitions(*keys)
+    out.write.partitionBy(*partition_by).parquet(path)
     return path
 
 
