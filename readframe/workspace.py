@@ -11,6 +11,7 @@ import os
 import tempfile
 import uuid
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -24,6 +25,9 @@ def checkpoint_dir(spark: SparkSession) -> str:
     if configured:
         sc.setCheckpointDir(configured)
         return sc.getCheckpointDir()
+    if not sc.master.startswith("local"):
+        raise ValueError("spark.checkpoint.dir must name shared storage when running on a cluster")
+    # A single-process session may fall back to a private scratch folder.
     sc.setCheckpointDir(tempfile.mkdtemp(prefix="readframe-ckpt-"))
     return sc.getCheckpointDir()
 
@@ -48,9 +52,18 @@ def fresh_dir(spark: SparkSession, name: str) -> str:
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
-    """Reliable checkpoint: survives executor loss, unlike a local checkpoint."""
+    """Reliable checkpoint: survives executor loss, unlike a local checkpoint.
+
+    The rows are persisted while the checkpoint is written, so its plan runs
+    once rather than once to count and again to write the files; memory
+    spills to disk when it is short.
+    """
     checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return df.checkpoint(eager=True)
+    finally:
+        df.unpersist()
 
 
 def local_path(path: str) -> str:
