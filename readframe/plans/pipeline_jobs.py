@@ -133,8 +133,7 @@ def align_lanes(spark: SparkSession, root: str, run: str = DEFAULT_RUN) -> DataF
 def fastq_to_vcf(spark: SparkSession, root: str, run: str = DEFAULT_RUN, call_conf: float = 30.0, emit_conf: float = 0.0) -> DataFrame:
     """FASTQ pairs to SNP calls: align, mark duplicates, realign at known indels, call, label, one VCF per group."""
     blocks, contigs = genome(spark, root)
-    aln = cut_lineage(lane_alignments(spark, root))
-    aln = duplicates.mark_duplicates(aln)
+    aln = cut_lineage(duplicates.mark_duplicates(lane_alignments(spark, root)))
     known = table(spark, root, "known_variants")
     targets = _realignment_targets(aln, known, contigs)
     aln = _realign.realign(aln, targets, blocks, contigs, _realign.known_candidates(known), 0.4)
@@ -180,7 +179,7 @@ def recalibrated_calling(spark: SparkSession, root: str) -> DataFrame:
     """Mark duplicates, realign at known indels, recalibrate qualities, call from the pileup, filter."""
     blocks, contigs = genome(spark, root)
     known = table(spark, root, "known_variants")
-    aln = duplicates.mark_duplicates(alignments(spark, root))
+    aln = cut_lineage(duplicates.mark_duplicates(alignments(spark, root)))
     targets = _realignment_targets(aln, known, contigs)
     aln = cut_lineage(_realign.realign(aln, targets, blocks, contigs, _realign.known_candidates(known), 0.4))
     recal = recalibrate.merge_recal_tables(recalibrate.count_covariates(aln, blocks, known))
