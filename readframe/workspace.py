@@ -86,3 +86,15 @@ def ship_by_value(module_name: str) -> None:
     from pyspark import cloudpickle
 
     cloudpickle.register_pickle_by_value(sys.modules[module_name])
+
+
+def stored(df: DataFrame) -> DataFrame:
+    """Cuts lineage by writing the rows once as Parquet and reading them back.
+
+    The table lies in a new folder under the checkpoint folder, so its rows
+    outlive lost executors. Column names must be distinct.
+    """
+    spark = df.sparkSession
+    path = f"{checkpoint_dir(spark).rstrip('/')}/tables/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
