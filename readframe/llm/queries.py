@@ -10,7 +10,10 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from readframe.llm import language_id
+from readframe.llm.simhash import near_duplicates
 from readframe.llm.token_counts import count_tokens
 from readframe.sources.tables import table
 
@@ -22,3 +25,20 @@ def tokenizer_file(name: str) -> str:
 def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Bytes and sentencepiece tokens of each document, and which pass 4,096 tokens."""
     return count_tokens(table(spark, folder, "documents"), tokenizer_file("piece_bpe_32k.model"), limit=4096)
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's language under a model that learns from four fifths of the documents.
+
+    ``held_out`` marks the last fifth, on which predictions can be held against
+    the given languages.
+    """
+    docs = table(spark, folder, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    found = language_id.predict(docs, language_id.train(docs.where(~held_out)))
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's fingerprint of three-word shingles and its group within 3 differing bits."""
+    return near_duplicates(table(spark, folder, "documents"), shingle_words=3, max_bits=3)
