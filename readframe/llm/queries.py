@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from readframe.llm import language_id
+from readframe.llm.mixing import mix_sources
+from readframe.llm.packing import pack_documents
 from readframe.llm.simhash import near_duplicates
 from readframe.llm.token_counts import count_tokens
 from readframe.sources.tables import table
@@ -42,3 +44,14 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's fingerprint of three-word shingles and its group within 3 differing bits."""
     return near_duplicates(table(spark, folder, "documents"), shingle_words=3, max_bits=3)
+
+
+def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each document's tokens lie in training sequences of 2,048 tokens."""
+    pieces = pack_documents(table(spark, folder, "documents"), tokenizer_file("byte_bpe_50k.json"), max_tokens=2048)
+    return pieces.select("doc_id", F.col("piece"), "start", "length", F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset")
+
+
+def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The documents mixed so that every source gives the same amount of text."""
+    return mix_sources(table(spark, folder, "documents"))
