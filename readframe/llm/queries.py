@@ -13,12 +13,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from readframe.llm import language_id
+from readframe.llm.impact_search import highest_integer_scores
 from readframe.llm.mixing import mix_sources
+from readframe.llm.one_bit_search import nearest_by_inner_product
 from readframe.llm.packing import pack_documents
+from readframe.llm.pseudonyms import pseudonymise
 from readframe.llm.simhash import near_duplicates
 from readframe.llm.token_counts import count_tokens
 from readframe.sources.tables import table
 
+# The key of the pseudonyms; set PSEUDONYM_KEY to a secret one for data that leaves the house.
+DEFAULT_KEY = "readframe"
+
 
 def tokenizer_file(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
@@ -55,3 +61,18 @@ def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
 def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The documents mixed so that every source gives the same amount of text."""
     return mix_sources(table(spark, folder, "documents"))
+
+
+def pseudonymous_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The documents with personal data replaced by pseudonyms of the same form."""
+    return pseudonymise(table(spark, folder, "documents"), os.environ.get("PSEUDONYM_KEY", DEFAULT_KEY))
+
+
+def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 nearest embeddings by inner product of every twentieth one."""
+    return nearest_by_inner_product(table(spark, folder, "embeddings"), k=20, query_every=20)
+
+
+def best_integer_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The 10 highest integer inner products of every hundredth embedding."""
+    return highest_integer_scores(table(spark, folder, "embeddings"), k=10, query_every=100, scale=1024)
