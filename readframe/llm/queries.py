@@ -14,10 +14,12 @@ from pyspark.sql import functions as F
 
 from readframe.llm import language_id
 from readframe.llm.impact_search import highest_integer_scores
+from readframe.llm.line_dedup import remove_shared_blocks
 from readframe.llm.mixing import mix_sources
 from readframe.llm.one_bit_search import nearest_by_inner_product
 from readframe.llm.packing import pack_documents
 from readframe.llm.pseudonyms import pseudonymise
+from readframe.llm.quality import score_quality
 from readframe.llm.simhash import near_duplicates
 from readframe.llm.token_counts import count_tokens
 from readframe.sources.tables import table
@@ -76,3 +78,13 @@ def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
 def best_integer_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """The 10 highest integer inner products of every hundredth embedding."""
     return highest_integer_scores(table(spark, folder, "embeddings"), k=10, query_every=100, scale=1024)
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's quality from 0 to 1, and whether the classifier keeps it."""
+    return score_quality(table(spark, folder, "documents").select("doc_id", "text")).select("doc_id", "quality", "keep")
+
+
+def documents_without_repeated_blocks(spark: SparkSession, folder: str) -> DataFrame:
+    """The documents without text blocks that an earlier document has."""
+    return remove_shared_blocks(table(spark, folder, "documents"))
