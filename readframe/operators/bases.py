@@ -9,12 +9,12 @@ from readframe.functions import cigar as cg
 from readframe.functions import flags as fl
 from readframe.functions.quality import phred_at
 from readframe.functions.sequence import complement
-from readframe.sources.fasta import DEFAULT_BLOCK_SIZE, genome_windows
+from readframe.sources.fasta import DEFAULT_BLOCK_SIZE, with_genome_text
 from readframe.sources.vcf import read_vcf
 
 BASE_COLUMNS = ["sample", "read_group", "qname", "flag", "mapq", "contig", "pos", "read_offset", "op", "base", "q"]
 
-_EVENT = "struct<op:string,pos:bigint,read_offset:int,len:int>"
+_EVENT = "struct<op:string,pos:bigint,read_offset:int,len:int,anchor:boolean>"
 
 
 def walkable(aln: DataFrame) -> DataFrame:
@@ -26,20 +26,24 @@ def walkable(aln: DataFrame) -> DataFrame:
 
 
 def base_events(cigar="cigar", pos="pos") -> F.Column:
-    """``array<struct<op, pos, read_offset, len>>``: M bases one by one, I and D once."""
+    """``array<struct<op, pos, read_offset, len, anchor>>``: M bases one by one, I and D once.
+
+    ``anchor`` marks the last base before an insertion or deletion.
+    """
     items = cg.walk(cigar)
     p = F.col(pos) if isinstance(pos, str) else pos
 
-    def per_op(o):
+    def per_op(o, number):
+        before_indel = F.coalesce(F.get(items, number + 1)["op"].isin("I", "D"), F.lit(False))
         m = F.transform(
             F.sequence(F.lit(0), o["len"] - 1),
             lambda i: F.struct(
                 F.lit("M").alias("op"), (p + o["g"] + i).cast("long").alias("pos"),
-                (o["r"] + i).alias("read_offset"), F.lit(1).alias("len"),
+                (o["r"] + i).alias("read_offset"), F.lit(1).alias("len"), (before_indel & (i == o["len"] - 1)).alias("anchor"),
             ),
         )
-        ins = F.array(F.struct(F.lit("I").alias("op"), (p + o["g"] - 1).cast("long").alias("pos"), o["r"].alias("read_offset"), o["len"].alias("len")))
-        dele = F.array(F.struct(F.lit("D").alias("op"), (p + o["g"]).cast("long").alias("pos"), o["r"].alias("read_offset"), o["len"].alias("len")))
+        ins = F.array(F.struct(F.lit("I").alias("op"), (p + o["g"] - 1).cast("long").alias("pos"), o["r"].alias("read_offset"), o["len"].alias("len"), F.lit(False).alias("anchor")))
+        dele = F.array(F.struct(F.lit("D").alias("op"), (p + o["g"]).cast("long").alias("pos"), o["r"].alias("read_offset"), o["len"].alias("len"), F.lit(False).alias("anchor")))
         empty = F.array().cast(f"array<{_EVENT}>")
         return (
             F.when(o["op"].isin("M", "=", "X"), m)
@@ -62,8 +66,8 @@ def explode_bases(aln: DataFrame, keep: list[str] | None = None) -> DataFrame:
     before it with the inserted bases and their least quality; a deletion
     gives one 'D' row at its first deleted position. S, H, N and P give none.
 
-    Output: ``keep`` columns, then pos, read_offset, op, base, q and len (the
-    event length). Reads whose CIGAR is a single match run take a direct
+    Output: ``keep`` columns, then pos, read_offset, op, base, q, len (the event
+    length) and anchor (whether an insertion or deletion follows the base). Reads whose CIGAR is a single match run take a direct
     per-base explode; only the others walk their CIGAR.
     """
     keep = keep if keep is not None else ["sample", "read_group", "qname", "flag", "mapq", "contig"]
@@ -73,7 +77,7 @@ def explode_bases(aln: DataFrame, keep: list[str] | None = None) -> DataFrame:
     simple = simple.select(*keep, *extra, "pos", F.posexplode(F.split("seq", "")).alias("read_offset", "base"))
     simple = simple.select(
         *keep, (F.col("pos") + F.col("read_offset")).alias("pos"), F.col("read_offset").cast("int"), F.lit("M").alias("op"),
-        "base", phred_at(F.col("qual"), F.col("read_offset")).cast("int").alias("q"), F.lit(1).alias("len"),
+        "base", phred_at(F.col("qual"), F.col("read_offset")).cast("int").alias("q"), F.lit(1).alias("len"), F.lit(False).alias("anchor"),
     )
     rows = src.where(~F.col("cigar").rlike(SIMPLE_CIGAR)).select(*keep, *extra, F.inline(base_events()))
     base = (
@@ -84,7 +88,7 @@ def explode_bases(aln: DataFrame, keep: list[str] | None = None) -> DataFrame:
         F.transform(F.sequence(F.lit(0), F.col("len") - 1), lambda i: phred_at(F.col("qual"), F.col("read_offset") + i))
     )
     q = F.when(F.col("op") == "M", phred_at(F.col("qual"), F.col("read_offset"))).when(F.col("op") == "I", ins_q)
-    walked = rows.select(*keep, "pos", F.col("read_offset").cast("int"), "op", base.alias("base"), q.cast("int").alias("q"), "len")
+    walked = rows.select(*keep, "pos", F.col("read_offset").cast("int"), "op", base.alias("base"), q.cast("int").alias("q"), "len", "anchor")
     return simple.unionByName(walked)
 
 
@@ -110,18 +114,8 @@ def attach_reference(bases: DataFrame, blocks: DataFrame, block_size: int = DEFA
 
 
 def with_genome_window(aln: DataFrame, blocks: DataFrame, block_size: int = DEFAULT_BLOCK_SIZE) -> DataFrame:
-    """Add ``ref_seq``: genome bases from ``pos`` to ``ref_end``, joined once per read.
-
-    Reads spanning more than ``block_size + 1`` bases get the bases that fit
-    in their window; callers look bases up by offset and treat missing ones
-    as unknown, so pick a block size above the longest read span.
-    """
-    win = genome_windows(blocks, block_size).withColumnRenamed("contig", "_wc").withColumnRenamed("block", "_wb")
-    keyed = aln.withColumn("_wb", F.floor((F.col("pos") - 1) / block_size))
-    j = keyed.join(win, (keyed["contig"] == win["_wc"]) & (keyed["_wb"] == win["_wb"]), "left")
-    span = (cg.ref_end("pos", "cigar") - F.col("pos") + 1).cast("int")
-    ref_seq = F.when(F.col("wseq").isNotNull(), F.substring("wseq", (F.col("pos") - F.col("wstart") + 1).cast("int"), span))
-    return j.select(*[keyed[c] for c in aln.columns], ref_seq.alias("ref_seq"))
+    """Add ``ref_seq``: genome bases from ``pos`` to the alignment's end, joined once per read."""
+    return with_genome_text(aln, blocks, F.col("pos"), cg.ref_end("pos", "cigar"), "ref_seq", block_size)
 
 
 def known_positions(known_sites: DataFrame) -> DataFrame:

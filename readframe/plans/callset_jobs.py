@@ -60,7 +60,7 @@ def concat_and_filter_calls(spark: SparkSession, root: str) -> DataFrame:
     from readframe.plans.export_jobs import write_vcf_df
 
     _, contigs = genome(spark, root)
-    kept = cl.filter_variants(cl.concat_variants(table(spark, root, "region_calls"), contigs))
+    kept = cl.filtered_call_set(table(spark, root, "region_calls"), contigs)
     write_vcf_df(spark, kept, contigs, by_group=False)
     return kept
 

@@ -78,16 +78,25 @@ def write_group_vcfs(spark: SparkSession, calls: DataFrame, contigs: DataFrame,
     return write_named_files(heads.unionByName(recs), path, "name", [F.col("k1"), F.col("k2"), F.col("k3")])
 
 
+def store_snp_calls(spark: SparkSession, calls: DataFrame, contigs: DataFrame, run: str, name: str) -> DataFrame:
+    """Write a run's calls as one VCF per group, then to the store ``name``; gives them read back.
+
+    The VCFs lie beside the store, in a folder of their own for each attempt. The
+    store's version, which readers go by, is committed last: an attempt that
+    stopped earlier leaves the run's old calls in force.
+    """
+    grouped = calls.withColumn("chrom_group", chrom_group("contig")).where(F.col("chrom_group").isNotNull())
+    grouped = cut_lineage(grouped.select(*SNP_CALL_COLUMNS, "chrom_group"))
+    write_group_vcfs(spark, grouped, contigs, f"{store_root(spark)}/{name}_vcf/run={run}/{store.new_version()}")
+    store.write_run(grouped, f"{store_root(spark)}/{name}", run, ("sample", "contig", "pos"))
+    return store.read_runs(spark, f"{store_root(spark)}/{name}", SNP_CALL_SCHEMA, runs=[run])
+
+
 def call_snps_by_group(spark: SparkSession, root: str, run: str = DEFAULT_RUN, call_conf: float = 30.0, emit_conf: float = 0.0) -> DataFrame:
     """SNP calls per chromosome group: stored by run and group, one VCF per group."""
     blocks, contigs = genome(spark, root)
     calls = genotype.apply_confidence(genotype.call_snps(alignments(spark, root), blocks), call_conf, emit_conf)
-    grouped = calls.withColumn("chrom_group", chrom_group("contig")).where(F.col("chrom_group").isNotNull())
-    grouped = grouped.select(*SNP_CALL_COLUMNS, "chrom_group")
-    calls_root = f"{store_root(spark)}/snp_calls"
-    vdir = store.write_run(grouped, calls_root, run, ("sample", "contig", "pos"))
-    stored = store.read_runs(spark, calls_root, SNP_CALL_SCHEMA, runs=[run])
-    write_group_vcfs(spark, stored, contigs, f"{vdir}/vcf")
+    stored = store_snp_calls(spark, calls, contigs, run, "snp_calls")
     return stored.select(
         "sample", "contig", "pos", "ref", "alt", "qual", "filter", "gt", "dp", "ad_ref", "ad_alt", "gq", "pl", "mq", "chrom_group"
     )
@@ -138,12 +147,7 @@ def fastq_to_vcf(spark: SparkSession, root: str, run: str = DEFAULT_RUN, call_co
     targets = _realignment_targets(aln, known, contigs)
     aln = _realign.realign(aln, targets, blocks, contigs, _realign.known_candidates(known), 0.4)
     calls = genotype.apply_confidence(genotype.call_snps(aln, blocks), call_conf, emit_conf)
-    grouped = calls.withColumn("chrom_group", chrom_group("contig")).where(F.col("chrom_group").isNotNull())
-    grouped = grouped.select(*SNP_CALL_COLUMNS, "chrom_group")
-    calls_root = f"{store_root(spark)}/fastq_calls"
-    vdir = store.write_run(grouped, calls_root, run, ("sample", "contig", "pos"))
-    stored = store.read_runs(spark, calls_root, SNP_CALL_SCHEMA, runs=[run])
-    write_group_vcfs(spark, stored, contigs, f"{vdir}/vcf")
+    stored = store_snp_calls(spark, calls, contigs, run, "fastq_calls")
     return stored.select(*SNP_CALL_COLUMNS, "chrom_group")
 
 

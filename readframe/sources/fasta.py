@@ -8,7 +8,7 @@ positions do not depend on the line width.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -101,16 +101,41 @@ def read_fasta(lines: DataFrame, block_size: int = DEFAULT_BLOCK_SIZE) -> tuple[
     return blocks, contigs
 
 
-def genome_windows(blocks: DataFrame, block_size: int = DEFAULT_BLOCK_SIZE) -> DataFrame:
-    """``(contig, block, wstart, wseq)``: each block followed by the next one.
+def genome_windows(blocks: DataFrame, block_size: int = DEFAULT_BLOCK_SIZE, following: int = 1) -> DataFrame:
+    """``(contig, block, wstart, wseq)``: each block with the ``following`` ones after it.
 
-    A read starting in block b and spanning at most block_size + 1 bases lies
-    wholly inside window b, so one equi-join per read fetches its genome.
+    A span that starts in block b and has at most ``following * block_size + 1``
+    bases lies wholly inside window b, so one equi-join fetches its genome.
     """
-    cur = blocks.select("contig", F.floor((F.col("start") - 1) / block_size).alias("block"), F.col("start").alias("wstart"), F.col("seq").alias("s1"))
-    nxt = blocks.select("contig", (F.floor((F.col("start") - 1) / block_size) - 1).alias("block"), F.col("seq").alias("s2"))
-    w = cur.join(nxt, ["contig", "block"], "left")
-    return w.select("contig", "block", "wstart", F.concat(F.col("s1"), F.coalesce(F.col("s2"), F.lit(""))).alias("wseq"))
+    block = F.floor((F.col("start") - 1) / block_size)
+    w = blocks.select("contig", block.alias("block"), F.col("start").alias("wstart"), F.col("seq").alias("wseq"))
+    for k in range(1, following + 1):
+        after = blocks.select("contig", (block - k).alias("block"), F.col("seq").alias("_next"))
+        w = w.join(after, ["contig", "block"], "left")
+        w = w.select("contig", "block", "wstart", F.concat("wseq", F.coalesce("_next", F.lit(""))).alias("wseq"))
+    return w
+
+
+def with_genome_text(rows: DataFrame, blocks: DataFrame, start: Column, end: Column, name: str, block_size: int = DEFAULT_BLOCK_SIZE) -> DataFrame:
+    """Add ``name``: the genome of each row's ``contig`` from ``start`` to ``end``, however long.
+
+    Most spans lie in two blocks and share those windows. Longer ones get windows
+    of their own. Text ends where the contig does; a span that begins off the
+    genome gets NULL.
+    """
+    first, last = F.floor((start - 1) / block_size), F.floor((end - 1) / block_size)
+    keyed = rows.withColumns({"_first": first, "_last": F.when(last > first + 1, last)})
+    long = keyed.where(F.col("_last").isNotNull()).select("contig", "_first", "_last").distinct()
+    pieces = long.select("*", F.explode(F.sequence("_first", "_last")).alias("block")).join(
+        blocks.select("contig", F.floor((F.col("start") - 1) / block_size).alias("block"), "start", "seq"), ["contig", "block"]
+    )
+    joined = pieces.groupBy("contig", "_first", "_last").agg(F.array_sort(F.collect_list(F.struct("start", "seq"))).alias("p"))
+    own = joined.select("contig", "_first", "_last", F.col("p")[0]["start"].alias("wstart"), F.array_join(F.col("p.seq"), "").alias("wseq"))
+    shared = genome_windows(blocks, block_size).select("contig", "block", F.lit(None).cast("long").alias("_last"), "wstart", "wseq")
+    windows = shared.union(own).toDF("_wc", "_wf", "_wl", "_ws", "_wseq")
+    j = keyed.join(windows, (F.col("contig") == F.col("_wc")) & (F.col("_first") == F.col("_wf")) & F.col("_last").eqNullSafe(F.col("_wl")), "left")
+    text = F.substring("_wseq", (start - F.col("_ws") + 1).cast("int"), (end - start + 1).cast("int"))
+    return j.withColumn(name, text).select(*rows.columns, name)
 
 
 def fasta_text_lines(spark, path: str) -> DataFrame:

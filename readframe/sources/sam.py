@@ -35,7 +35,7 @@ def parse_tags(tags) -> F.Column:
 def header_fields(header_lines: DataFrame, record_type: str) -> DataFrame:
     """Header lines of one type (``@SQ``, ``@RG``) as maps of their fields."""
     lines = header_lines.where(F.col("line").startswith(record_type + "\t"))
-    fields = F.slice(F.split(F.col("line"), "\t"), 2, 1000)
+    fields = F.slice(F.split(F.col("line"), "\t"), 2, 1 << 30)
     kv = F.transform(
         fields, lambda f: F.named_struct(F.lit("k"), F.get(F.split(f, ":", 2), 0), F.lit("v"), F.get(F.split(f, ":", 2), 1))
     )
@@ -113,7 +113,7 @@ def sam_text_to_tables(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
         F.get(parts, 8).try_cast("long").alias("tlen"),
         F.get(parts, 9).alias("seq"),
         F.get(parts, 10).alias("qual"),
-        F.slice(parts, 12, 1000).alias("tags"),
+        F.slice(parts, 12, 1 << 30).alias("tags"),
     )
     return records, header
 

@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from readframe.operators.calls import concat_variants, filter_variants
+from readframe.operators.calls import filtered_call_set
 from readframe.sources import store
 
 CALL_FILE_SCHEMA = (
@@ -60,7 +60,7 @@ def _process(spark: SparkSession, state_dir: str, contigs: DataFrame):
         if not touched:
             return
         allcalls = raw_calls(spark, state_dir).where(F.col("sample").isin(touched))
-        kept = filter_variants(concat_variants(allcalls, contigs))
+        kept = filtered_call_set(allcalls, contigs)
         for sample in touched:
             kept.where(F.col("sample") == sample).write.parquet(
                 f"{state_dir}/filtered/sample={sample}/version={store.new_version()}"
