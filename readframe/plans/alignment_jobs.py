@@ -14,9 +14,11 @@ from readframe.operators.bases import explode_bases_view
 from readframe.operators.bases import mask_known_sites as _mask_known_sites
 from readframe.operators.intervals import overlap_intervals as _overlap_intervals
 from readframe.plans.inputs import DEFAULT_RUN, alignments, genome
+from readframe.sources import store
 from readframe.sources.intervals import read_intervals
 from readframe.sources.sam import ALIGNMENT_COLUMNS, alignment_spans as _spans
 from readframe.sources.tables import table
+from readframe.workspace import store_root, stored
 from readframe.plans.sql_fragments import ALIGNMENTS_CTE, BAD_CIGAR_EXPR, WALK_CTE
 
 
@@ -93,14 +95,20 @@ def region_manifest(spark: SparkSession, root: str, size: int = 1000) -> DataFra
     return coverage.region_manifest(alignments(spark, root), size)
 
 
-def partition_into_regions(spark: SparkSession, root: str, size: int = 1000) -> DataFrame:
-    """Regions of the manifest with their overlapping mapped reads counted.
+def partition_into_regions(spark: SparkSession, root: str, size: int = 1000, run: str = DEFAULT_RUN) -> DataFrame:
+    """Regions with their overlapping mapped reads counted, stored and listed.
 
-    The stored per-region alignment sets are written by
-    :func:`readframe.plans.pipeline_jobs.store_regions`.
+    Reads are stored as ``region_alignments`` by run and contig, each in every
+    region that it overlaps, in order of region: a region is a stretch of its
+    contig's files, not a folder of its own, of which a genome would have millions.
+    The manifest is stored as ``region_manifest``.
     """
     aln = alignments(spark, root)
-    return coverage.region_read_counts(aln, coverage.region_manifest(aln, size), size)
+    regions = stored(coverage.region_read_counts(aln, coverage.region_manifest(aln, size), size))
+    reads = coverage.in_regions(aln, size).join(regions.select("contig", "region_no", "region_key"), ["contig", "region_no"])
+    store.write_run(reads, f"{store_root(spark)}/region_alignments", run, ("region_no", "pos"), ("contig",))
+    store.keep_beside(regions.select("region_no", "region_key", F.lit(run).alias("run")), store_root(spark), "region_manifest")
+    return regions
 
 
 def chrom_group_summary(spark: SparkSession, root: str, run: str = DEFAULT_RUN) -> DataFrame:
@@ -131,11 +139,14 @@ def mark_duplicates(spark: SparkSession, root: str) -> DataFrame:
 
 
 def remove_duplicates(spark: SparkSession, root: str) -> DataFrame:
-    return duplicates.remove_duplicates(alignments(spark, root))
+    """Alignments without duplicates; the libraries' metrics are stored as ``duplication_metrics``."""
+    marked = stored(duplicates.mark_duplicates(alignments(spark, root)))
+    store.keep_beside(duplicates.duplication_metrics(marked), store_root(spark), "duplication_metrics")
+    return marked.where(fl.none_set(fl.DUPLICATE))
 
 
 def duplication_metrics(spark: SparkSession, root: str) -> DataFrame:
-    return duplicates.duplication_metrics(duplicates.mark_duplicates(alignments(spark, root)))
+    return duplicates.duplication_metrics(stored(duplicates.mark_duplicates(alignments(spark, root))))
 
 
 def overlap_intervals(spark: SparkSession, root: str, how: str = "inner") -> DataFrame:

@@ -48,7 +48,7 @@ def store_calls_df(spark: SparkSession, calls: DataFrame, run: str, root: str |
     root = root or f"{store_root(spark)}/calls"
     grouped = calls.withColumn("chrom_group", chrom_group("contig")).where(F.col("chrom_group").isNotNull())
     store.write_run(grouped, root, run, ("sample", "contig", "pos"))
-    return store.read_runs(spark, root, CALL_SCHEMA)
+    return store.read_runs(spark, root, CALL_SCHEMA).select(*cl.CALL_COLUMNS, "rank", "run", "chrom_group")
 
 
 def store_calls(spark: SparkSession, root: str, run: str = DEFAULT_RUN) -> DataFrame:

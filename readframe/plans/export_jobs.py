@@ -13,8 +13,8 @@ from readframe.operators import recalibrate
 from readframe.plans.alignment_jobs import sort_order, with_contig_rank
 from readframe.plans.inputs import DEFAULT_RUN, alignments, genome
 from readframe.sources import store
-from readframe.sources.intervals import interval_text, read_intervals
-from readframe.sources.recal import RECAL_HEADER, read_recal_table, recal_csv_line
+from readframe.sources.intervals import bad_interval_lines, interval_text, read_intervals
+from readframe.sources.recal import RECAL_HEADER, bad_recal_lines, read_recal_table, recal_csv_line
 from readframe.sources.sam import ALIGNMENT_COLUMNS
 from readframe.sources.tables import table
 from readframe.sources.text import read_numbered_lines
@@ -36,7 +36,10 @@ def _out_dir(spark: SparkSession, kind: str) -> str:
 # --- alignment store -------------------------------------------------------
 
 def write_alignments_df(spark: SparkSession, aln: DataFrame, run: str, root: str | None = None) -> DataFrame:
-    """Store a run's alignments by chromosome group; return the whole store read back."""
+    """Store a run's alignments by chromosome group; return the whole store read back.
+
+    Rows without a group are counted by contig in ``ungrouped_alignments``.
+    """
     root = root or f"{store_root(spark)}/alignments"
     rows = aln.withColumns(
         {
@@ -44,8 +47,10 @@ def write_alignments_df(spark: SparkSession, aln: DataFrame, run: str, root: str
             "ref_end": cg.ref_end("pos", "cigar"),
             "is_duplicate": fl.any_set(fl.DUPLICATE),
         }
-    ).where(F.col("chrom_group").isNotNull())
-    store.write_run(rows, root, run, ("contig", "pos", "qname", "flag"))
+    )
+    left_out = rows.where(F.col("chrom_group").isNull()).groupBy("contig").agg(F.count("*").alias("rows")).withColumn("run", F.lit(run))
+    store.keep_beside(left_out, store_root(spark), "ungrouped_alignments")
+    store.write_run(rows.where(F.col("chrom_group").isNotNull()), root, run, ("contig", "pos", "qname", "flag"))
     return read_alignments_df(spark, root)
 
 
@@ -198,15 +203,21 @@ def write_intervals(spark: SparkSession, root: str) -> DataFrame:
 
 
 def read_intervals_job(spark: SparkSession, root: str) -> DataFrame:
-    return read_intervals(table(spark, root, "interval_lines"))
+    """Parsed intervals; lines that are none are stored as ``bad_interval_lines``."""
+    lines = table(spark, root, "interval_lines")
+    store.keep_beside(bad_interval_lines(lines), store_root(spark), "bad_interval_lines")
+    return read_intervals(lines)
 
 
 def read_recal_table_job(spark: SparkSession, root: str) -> DataFrame:
-    return read_recal_table(table(spark, root, "covariate_lines"))
+    """Parsed covariate counts; lines that are none are stored as ``bad_covariate_lines``."""
+    lines = table(spark, root, "covariate_lines")
+    store.keep_beside(bad_recal_lines(lines), store_root(spark), "bad_covariate_lines")
+    return read_recal_table(lines)
 
 
 def merged_covariates(spark: SparkSession, root: str) -> DataFrame:
-    parsed = read_recal_table(table(spark, root, "covariate_lines"))
+    parsed = read_recal_table_job(spark, root)
     return recalibrate.sort_recal_table(recalibrate.merge_recal_tables(parsed))
 
 

@@ -59,8 +59,11 @@ def _labelled_records(records: DataFrame, lanes: DataFrame) -> DataFrame:
     return distinct.join(lane_files(lanes), "file").withColumn("reason", malformed_reason())
 
 
-def read_fastq(records: DataFrame, lanes: DataFrame) -> DataFrame:
-    """Valid reads: ``(sample, mate, read_index, qname, seq, qual)``, bytes unchanged."""
+def read_fastq(records: DataFrame, lanes: DataFrame, raw: bool = False) -> DataFrame:
+    """Valid reads: ``(sample, mate, read_index, qname, seq, qual)``, bytes unchanged.
+
+    With ``raw`` the record's ``header`` and ``plus`` lines follow.
+    """
     rec = _labelled_records(records, lanes).where(F.col("reason").isNull())
     return rec.select(
         "sample",
@@ -69,6 +72,7 @@ def read_fastq(records: DataFrame, lanes: DataFrame) -> DataFrame:
         clean_qname(F.col("header")).alias("qname"),
         "seq",
         "qual",
+        *(["header", "plus"] if raw else []),
     )
 
 

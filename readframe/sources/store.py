@@ -67,6 +67,23 @@ def write_run(
     return path
 
 
+def keep_beside(df: DataFrame, root: str, name: str) -> DataFrame:
+    """Store what a job sets aside or reports beside its result; gives it read back.
+
+    Each call writes a new version of ``name``; :func:`latest_beside` reads the
+    newest finished one.
+    """
+    path = f"{root.rstrip('/')}/{name}/version={new_version()}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def latest_beside(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """What :func:`keep_beside` last stored under ``name``."""
+    *_, marker = list_paths(spark, f"{root.rstrip('/')}/{name}/version=*/_SUCCESS")
+    return spark.read.parquet(marker.rsplit("/", 1)[0])
+
+
 def committed_runs(spark: SparkSession, root: str) -> dict[str, str]:
     """Newest committed version folder of every run in the store."""
     latest: dict[str, str] = {}
