@@ -106,7 +106,7 @@ def call_snps_by_group(spark: SparkSession, root: str, run: str = DEFAULT_RUN, c
 
 def pair_alignments_df(r: DataFrame, blocks: DataFrame, contigs: DataFrame, max_insert: int = pairing.DEFAULT_MAX_INSERT) -> DataFrame:
     """Placements of every mate, paired and rescued; placements are computed once."""
-    hits = cut_lineage(align.align_reads(r, blocks, contigs))
+    hits = cut_lineage(align.align_reads_gapped(r, blocks, contigs))
     return pairing.pair_alignments(hits, r, blocks, contigs, max_insert)
 
 
