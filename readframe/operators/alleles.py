@@ -46,7 +46,7 @@ def _form(pos: pd.Series, ref: pd.Series, alt: pd.Series, genome: pd.Series, sta
     out = []
     for p, r, a, g, s in zip(pos, ref, alt, genome, start, strict=True):
         r, a, before = r.upper(), a.upper(), (g or "")[: p - s]
-        real = g is not None and g[p - s :] == r and r and a and not set(a) - set("ACGTN")
+        real = g is not None and g[p - s :] == r and r and a and r != a and not set(a) - set("ACGTN")
         out.append(shifted_left(p, r, a, before) if real else (p, r, a, True))
     return pd.DataFrame(out, columns=["pos", "ref", "alt", "whole"])
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from readframe.functions.sequence import chrom_group
+from readframe.operators import alleles
 from readframe.operators import calls as cl
 from readframe.operators.intervals import known_indel_targets as _known_indel_targets
 from readframe.plans.inputs import DEFAULT_RUN, genome
@@ -65,6 +66,21 @@ def concat_and_filter_calls(spark: SparkSession, root: str) -> DataFrame:
     return kept
 
 
+def annotate_known_calls(spark: SparkSession, root: str) -> DataFrame:
+    """Every called allele with its known site's id and population frequency."""
+    blocks, contigs = genome(spark, root)
+    calls = cl.concat_variants(table(spark, root, "region_calls"), contigs)
+    return alleles.annotate_known_calls(calls, table(spark, root, "known_variants"), blocks)
+
+
+def cohort_allele_frequencies(spark: SparkSession, root: str) -> DataFrame:
+    """Alleles of all samples' filtered calls with carriers and frequency."""
+    blocks, contigs = genome(spark, root)
+    calls = table(spark, root, "region_calls")
+    kept = cl.filter_variants(cl.concat_variants(calls, contigs))
+    return alleles.cohort_allele_frequencies(kept, calls.select("sample").distinct().count(), blocks)
+
+
 # --- reference SQL (DuckDB) for the tests ----------------------------------
 
 _CONCAT = f"""

@@ -10,6 +10,7 @@ from readframe.functions import flags as fl
 from readframe.functions.sequence import CHROM_GROUPS, chrom_group
 from readframe.operators import calls as cl
 from readframe.operators import recalibrate
+from readframe.operators.reads import reads_of_alignments
 from readframe.plans.alignment_jobs import sort_order, with_contig_rank
 from readframe.plans.inputs import DEFAULT_RUN, alignments, genome
 from readframe.sources import store
@@ -19,7 +20,7 @@ from readframe.sources.sam import ALIGNMENT_COLUMNS
 from readframe.sources.tables import table
 from readframe.sources.text import read_numbered_lines
 from readframe.sources.writers import read_parts_back, write_named_files, write_ordered_text
-from readframe.workspace import store_root
+from readframe.workspace import store_root, stored
 
 STORED_ALIGNMENT_SCHEMA = (
     "qname string, flag int, contig string, pos bigint, mapq int, cigar string, mate_contig string, "
@@ -70,6 +71,26 @@ def read_alignments(spark: SparkSession, root: str, run: str = DEFAULT_RUN, grou
     return read_alignments_df(spark, store_dir, [run], list(groups))
 
 
+# --- FASTQ text ------------------------------------------------------------
+
+def alignments_to_fastq(spark: SparkSession, root: str) -> DataFrame:
+    """Reads of the alignments as they were sequenced, also written as FASTQ.
+
+    Each read group has two files, with mates in the same order; reads outside
+    pairs have one of their own. A file is a folder of gzip parts, which in name
+    order make up the file.
+    """
+    reads = stored(reads_of_alignments(alignments(spark, root)))
+    group = F.coalesce("read_group", F.lit("no_read_group"))
+    name = F.when(F.col("record_no").isNull(), F.lit("unpaired.fastq")).otherwise(F.concat(group, F.lit("_R"), F.col("mate").cast("string"), F.lit(".fastq")))
+    lines = reads.select(
+        name.alias("file"), "record_no", "qname", F.concat_ws("\n", F.concat(F.lit("@"), "qname"), "seq", F.lit("+"), "qual").alias("line")
+    )
+    order = ("file", "record_no", "qname")
+    lines.repartitionByRange(*order).sortWithinPartitions(*order).select("file", "line").write.partitionBy("file").option("compression", "gzip").text(_out_dir(spark, "fastq"))
+    return reads
+
+
 # --- SAM text --------------------------------------------------------------
 
 def sam_tags_text(tags) -> F.Column:
