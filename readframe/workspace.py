@@ -46,11 +46,6 @@ def store_root(spark: SparkSession) -> str:
     return f"{parent}/readframe-store"
 
 
-def fresh_dir(spark: SparkSession, name: str) -> str:
-    """A new, unique folder path under the store root for one job's output."""
-    return f"{store_root(spark)}/{name}/{uuid.uuid4().hex}"
-
-
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Reliable checkpoint: survives executor loss, unlike a local checkpoint.
 
@@ -66,15 +61,6 @@ def cut_lineage(df: DataFrame) -> DataFrame:
         df.unpersist()
 
 
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme for Python-side file access in tests."""
-    if path.startswith("file:"):
-        path = path[5:]
-        while path.startswith("//"):
-            path = path[1:]
-    return os.path.abspath(path)
-
-
 def ship_by_value(module_name: str) -> None:
     """Send a module's Python functions to workers by value.
 
