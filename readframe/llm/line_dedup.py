@@ -1,12 +1,15 @@
 """Removal of text blocks that an earlier document already has, by line alignment.
 
-Documents that share a line are found through line hashes. A rare line links all
-documents that have it. A frequent one links each of them to the first alone, so
-links grow with the number of lines, not with its square, and still every line that
-was seen before leads to a document that has it. Linked documents are aligned by
-patience diff: lines that occur once in both are matched in their longest common
-order, and matches grow from there. Blocks of matched lines that are long enough are
-deleted from the later document, the one with the larger id.
+A run is the shortest row of lines from a given one on that is long enough to be
+deleted; for most lines it is the line itself. Documents that share a run are found
+through its hash. A rare run links all documents that have it. A frequent one links
+each of them to the first alone, so links grow with the number of lines, not with its
+square, and still every run that was seen before leads to a document that has it.
+Linked documents are aligned by patience diff: lines that occur once in both are
+matched in their longest common order, and matches grow from there. Lines that occur
+once in both but in another order begin blocks that moved, which are matched by
+themselves. Blocks that are long enough are deleted from the later document, the one
+with the larger id.
 """
 
 from __future__ import annotations
@@ -15,6 +18,7 @@ from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterator, Sequence
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -22,8 +26,10 @@ from readframe.workspace import stored
 
 # A block is deleted if its lines have at least so many characters in all.
 MIN_CHARS = 40
-# A line in up to so many documents is rare.
+# A run in up to so many documents is rare.
 RARE = 8
+# Odd, so that it has an inverse among 64-bit integers.
+HASH_BASE = 0x9E3779B97F4A7C15
 
 
 def remove_shared_blocks(
@@ -71,9 +77,10 @@ def remove_shared_blocks(
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(runs, runs_type), pa.array(map(len, gone), pa.int32())], names=["doc", "runs", "n"])
 
     doc_type = sequences.schema["doc"].dataType.simpleString()
-    pairs = linked_documents(sequences, rare)
+    pairs = linked_documents(sequences, min_chars, rare)
     old, new = sequences.select(F.col("doc").alias("earlier"), F.col("lines").alias("old")), sequences.select(F.col("doc").alias("later"), F.col("lines").alias("new"), "sizes")
-    blocks = pairs.join(old, "earlier").join(new, "later").select("later", "old", "new", "sizes").mapInArrow(aligned, f"doc {doc_type}, removed array<int>")
+    # Many documents may be linked to one earlier one; joined last, its lines aren't shuffled once for each.
+    blocks = pairs.join(new, "later").join(old, "earlier").select("later", "old", "new", "sizes").mapInArrow(aligned, f"doc {doc_type}, removed array<int>")
     gathered = blocks.groupBy("doc").agg(F.collect_list("removed").alias("removed"))
     gathered = gathered.join(sequences.select("doc", F.size("lines").alias("n_lines")), "doc").select("doc", "removed", "n_lines")
     runs = gathered.mapInArrow(kept, f"doc {doc_type}, runs array<struct<start:int,n:int>>, n int")
@@ -85,33 +92,73 @@ def remove_shared_blocks(
     return joined.drop("_text_hash", "_id", "_hash", "_runs", "_n")
 
 
-def linked_documents(sequences: DataFrame, rare: int) -> DataFrame:
-    """Distinct pairs ``earlier``, ``later`` of documents that share a line."""
-    blank = F.xxhash64(F.lit(""))
-    held = sequences.select("doc", F.explode(F.array_distinct("lines")).alias("line")).where(F.col("line") != blank)
-    shared = held.groupBy("line").agg(F.count("*").alias("n"), F.min("doc").alias("first")).where("n > 1")
-    held = held.join(shared, "line")
+def linked_documents(sequences: DataFrame, min_chars: int, rare: int) -> DataFrame:
+    """Distinct pairs ``earlier``, ``later`` of documents that share a run of lines."""
+
+    def found(batches: Iterator) -> Iterator:
+        import pyarrow as pa
+
+        for batch in batches:
+            runs = [np.unique(run_hashes(*row, min_chars)) for row in zip(*(batch.column(c).to_pylist() for c in (1, 2)), strict=True)]
+            at = np.repeat(np.arange(len(runs)), [len(r) for r in runs])
+            yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(at)), pa.array(np.concatenate(runs))], names=["doc", "run"])
+
+    doc_type = sequences.schema["doc"].dataType.simpleString()
+    held = sequences.select("doc", "lines", "sizes").mapInArrow(found, f"doc {doc_type}, run bigint")
+    shared = held.groupBy("run").agg(F.count("*").alias("n"), F.min("doc").alias("first")).where("n > 1")
+    # Written before rare runs are grouped: a join alone may deal a very frequent run over many tasks.
+    held = stored(held.join(shared, "run"))
     to_first = held.where((F.col("n") > rare) & (F.col("doc") != F.col("first"))).select(F.col("first").alias("earlier"), F.col("doc").alias("later"))
     # At most `rare` documents each.
-    groups = held.where(F.col("n") <= rare).groupBy("line").agg(F.sort_array(F.collect_list("doc")).alias("docs"))
+    groups = held.where(F.col("n") <= rare).groupBy("run").agg(F.sort_array(F.collect_list("doc")).alias("docs"))
     groups = groups.select("docs", F.posexplode("docs").alias("place", "later"))
     to_each = groups.select(F.explode(F.slice("docs", F.lit(1), F.col("place"))).alias("earlier"), "later")
     return to_first.union(to_each).distinct()
 
 
+def run_hashes(lines: Sequence[int], sizes: Sequence[int], min_chars: int) -> np.ndarray:
+    """A hash for each line that isn't blank: of the shortest run from it on with ``min_chars`` characters, if there is one."""
+    chars = np.append(0, np.cumsum(np.array(sizes, np.int64)))
+    ends = np.searchsorted(chars, chars[:-1] + max(min_chars, 1))
+    starts = np.flatnonzero((ends < len(chars)) & (np.diff(chars) > 0))
+    # A run's hash is the sum of its lines' hashes times rising powers of the base: a difference of two sums, scaled back.
+    powers, back = (np.cumprod(np.full(len(lines), base, np.uint64)) for base in (HASH_BASE, pow(HASH_BASE, -1, 1 << 64)))
+    sums = np.append(np.uint64(0), np.cumsum(np.array(lines, np.int64).view(np.uint64) * powers))
+    return ((sums[ends[starts]] - sums[starts]) * back[starts]).view(np.int64)
+
+
 def shared_lines(old: Sequence[int], new: Sequence[int], sizes: Sequence[int], min_chars: int) -> list[int]:
     """Numbers of the new document's lines that lie in blocks of at least ``min_chars`` shared with the old one."""
-    out: list[int] = []
+    out: set[int] = set()
     block: list[int] = []
     last = (-2, -2)
-    for i, j in [*patience_matches(old, new), (-2, -2)]:
+    matches = patience_matches(old, new)
+    for i, j in [*matches, *moved_matches(old, new, {j for _, j in matches}), (-2, -2)]:
         if (i, j) != (last[0] + 1, last[1] + 1):
             if sum(sizes[x] for x in block) >= min_chars:
-                out += block
+                out.update(block)
             block = []
         block.append(j)
         last = (i, j)
-    return out
+    return sorted(out)
+
+
+def moved_matches(old: Sequence[int], new: Sequence[int], matched: set[int]) -> Iterator[tuple[int, int]]:
+    """Matched positions of blocks that stand in another order in both, each around a line that occurs once in both."""
+    in_old, in_new = Counter(old), Counter(new)
+    place = {x: i for i, x in enumerate(old) if in_old[x] == 1 and in_new.get(x) == 1}
+    end = 0
+    for j, x in enumerate(new):
+        if j < end or j in matched or x not in place:
+            continue
+        i = place[x]
+        back = 0
+        while back < min(i, j) and old[i - back - 1] == new[j - back - 1]:
+            back += 1
+        end = j
+        while end < len(new) and i + end - j < len(old) and old[i + end - j] == new[end]:
+            end += 1
+        yield from ((i + k - j, k) for k in range(j - back, end))
 
 
 def patience_matches(old: Sequence[int], new: Sequence[int]) -> list[tuple[int, int]]:
