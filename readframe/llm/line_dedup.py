@@ -99,14 +99,19 @@ def linked_documents(sequences: DataFrame, min_chars: int, rare: int) -> DataFra
         import pyarrow as pa
 
         for batch in batches:
-            runs = [np.unique(run_hashes(*row, min_chars)) for row in zip(*(batch.column(c).to_pylist() for c in (1, 2)), strict=True)]
-            at = np.repeat(np.arange(len(runs)), [len(r) for r in runs])
-            yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(at)), pa.array(np.concatenate(runs))], names=["doc", "run"])
+            n_lines = batch.column(1).value_lengths().to_numpy(zero_copy_only=False)
+            starts, runs = run_hashes(*(batch.column(c).flatten().to_numpy() for c in (1, 2)), n_lines, min_chars)
+            docs = np.repeat(np.arange(len(n_lines)), n_lines)[starts]
+            order = np.lexsort((runs, docs))
+            docs, runs = docs[order], runs[order]
+            new = np.ones(len(runs), bool)
+            new[1:] = (docs[1:] != docs[:-1]) | (runs[1:] != runs[:-1])
+            yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(docs[new])), pa.array(runs[new])], names=["doc", "run"])
 
     doc_type = sequences.schema["doc"].dataType.simpleString()
     held = sequences.select("doc", "lines", "sizes").mapInArrow(found, f"doc {doc_type}, run bigint")
-    shared = held.groupBy("run").agg(F.count("*").alias("n"), F.min("doc").alias("first")).where("n > 1")
-    # Written before rare runs are grouped: a join alone may deal a very frequent run over many tasks.
+    # Both are written, so that the join stands alone: only then may Spark deal a very frequent run over many tasks.
+    shared = stored(held.groupBy("run").agg(F.count("*").alias("n"), F.min("doc").alias("first")).where("n > 1"))
     held = stored(held.join(shared, "run"))
     to_first = held.where((F.col("n") > rare) & (F.col("doc") != F.col("first"))).select(F.col("first").alias("earlier"), F.col("doc").alias("later"))
     # At most `rare` documents each.
@@ -116,15 +121,21 @@ def linked_documents(sequences: DataFrame, min_chars: int, rare: int) -> DataFra
     return to_first.union(to_each).distinct()
 
 
-def run_hashes(lines: Sequence[int], sizes: Sequence[int], min_chars: int) -> np.ndarray:
-    """A hash for each line that isn't blank: of the shortest run from it on with ``min_chars`` characters, if there is one."""
-    chars = np.append(0, np.cumsum(np.array(sizes, np.int64)))
+def run_hashes(lines: np.ndarray, sizes: np.ndarray, n_lines: np.ndarray, min_chars: int) -> tuple[np.ndarray, np.ndarray]:
+    """First lines and hashes of the shortest runs that have ``min_chars`` characters.
+
+    Lines of several documents follow each other; ``n_lines`` has their numbers. A
+    run begins at each line that isn't blank, if its document has enough text from
+    there on.
+    """
+    last = np.repeat(np.cumsum(n_lines), n_lines)
+    chars = np.append(0, np.cumsum(sizes, dtype=np.int64))
     ends = np.searchsorted(chars, chars[:-1] + max(min_chars, 1))
-    starts = np.flatnonzero((ends < len(chars)) & (np.diff(chars) > 0))
+    starts = np.flatnonzero((ends <= last) & (np.diff(chars) > 0))
     # A run's hash is the sum of its lines' hashes times rising powers of the base: a difference of two sums, scaled back.
     powers, back = (np.cumprod(np.full(len(lines), base, np.uint64)) for base in (HASH_BASE, pow(HASH_BASE, -1, 1 << 64)))
-    sums = np.append(np.uint64(0), np.cumsum(np.array(lines, np.int64).view(np.uint64) * powers))
-    return ((sums[ends[starts]] - sums[starts]) * back[starts]).view(np.int64)
+    sums = np.append(np.uint64(0), np.cumsum(lines.view(np.uint64) * powers))
+    return starts, ((sums[ends[starts]] - sums[starts]) * back[starts]).view(np.int64)
 
 
 def shared_lines(old: Sequence[int], new: Sequence[int], sizes: Sequence[int], min_chars: int) -> list[int]:
