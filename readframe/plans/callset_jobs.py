@@ -8,12 +8,13 @@ from pyspark.sql import functions as F
 from readframe.functions.sequence import chrom_group
 from readframe.operators import alleles
 from readframe.operators import calls as cl
+from readframe.operators.consensus import applicable_changes, consensus_lines
 from readframe.operators.intervals import known_indel_targets as _known_indel_targets
 from readframe.plans.inputs import DEFAULT_RUN, genome
 from readframe.sources import store
 from readframe.sources.tables import table
 from readframe.sources.vcf import read_vcf as _read_vcf
-from readframe.workspace import store_root
+from readframe.workspace import store_root, stored
 from readframe.plans.sql_fragments import GENOME_CTE
 
 CALL_SCHEMA = (
@@ -81,6 +82,20 @@ def cohort_allele_frequencies(spark: SparkSession, root: str) -> DataFrame:
     return alleles.cohort_allele_frequencies(kept, calls.select("sample").distinct().count(), blocks)
 
 
+def consensus_genome(spark: SparkSession, root: str) -> DataFrame:
+    """Each sample's genome with its reliable homozygous calls applied, written as one FASTA file per sample."""
+    from readframe.plans.export_jobs import write_fasta_df
+
+    blocks, contigs = genome(spark, root)
+    region_calls = table(spark, root, "region_calls")
+    kept = cl.filter_variants(cl.concat_variants(region_calls, contigs))
+    # One name per subject.
+    samples = sorted(row["sample"] for row in region_calls.select("sample").distinct().collect())
+    lines = stored(consensus_lines(applicable_changes(kept, blocks), samples, blocks))
+    write_fasta_df(spark, lines, samples, contigs)
+    return lines
+
+
 # --- reference SQL (DuckDB) for the tests ----------------------------------
 
 _CONCAT = f"""

@@ -208,6 +208,15 @@ def write_vcf(spark: SparkSession, root: str, by_group: bool = False) -> DataFra
     return write_vcf_df(spark, calls, contigs, by_group)
 
 
+# --- FASTA text ------------------------------------------------------------
+
+def write_fasta_df(spark: SparkSession, lines: DataFrame, samples: list[str], contigs: DataFrame, path: str | None = None) -> list[str]:
+    """One FASTA file per sample from ``sample, contig, line_no, line``, contigs in genome order; the files' paths."""
+    heads = contigs.select(F.explode(F.lit(samples)).alias("sample"), "contig", F.lit(0).cast("long").alias("line_no"), F.concat(F.lit(">"), "contig").alias("line"))
+    ranked = cl.contig_order(heads.unionByName(lines), contigs).withColumn("name", F.concat("sample", F.lit(".fa")))
+    return write_named_files(ranked, path or _out_dir(spark, "fasta"), "name", ["_rank", "line_no"])
+
+
 # --- interval lists and covariate tables -----------------------------------
 
 def write_intervals_df(spark: SparkSession, intervals: DataFrame, contigs: DataFrame, path: str, name: str = "targets.intervals") -> DataFrame:
