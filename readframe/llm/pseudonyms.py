@@ -29,7 +29,8 @@ PATTERNS = {
     "ip": f"(?<![0-9.])(?:{_BYTE}[.]){{3}}{_BYTE}(?![.]?[0-9])",
     "date": f"(?<![0-9./-])(?:{_DATES})(?![0-9]|[-/.][0-9])",
     "ssn": "(?<![0-9-])(?!000|666|9)[0-9]{3}-(?!00)[0-9]{2}-(?!0000)[0-9]{4}(?![0-9-])",
-    "phone": "(?<![0-9+])(?:[+]?1[ .-]?)?(?:[(][2-9][0-9]{2}[)][ ]?|[2-9][0-9]{2}[ .-])[2-9][0-9]{2}[ .-][0-9]{4}(?![0-9])"
+    # Brackets or +1 mark a phone number whatever its digits; without them, codes must begin with 2 to 9.
+    "phone": "(?<![0-9+])(?:(?:[+]?1[ .-]?)?(?:[(][0-9]{3}[)][ ]?[0-9]{3}|[2-9][0-9]{2}[ .-][2-9][0-9]{2})|[+]1[ .-]?[0-9]{3}[ .-][0-9]{3})[ .-][0-9]{4}(?![0-9])"
     "|(?<![0-9+])[+][1-9](?:[ .-]?[0-9]){7,14}(?![0-9])",
     "card": "(?<![0-9])(?:[0-9]{13,19}|[0-9]{4}(?:[ -][0-9]{4}){3}|3[0-9]{3}[ -][0-9]{6}[ -][0-9]{5})(?![0-9])",
 }
@@ -123,15 +124,17 @@ def _permuted_text(value: Column, key: str, kind: str, fixed: Column | None = No
 
 
 def _permuted_phone(value: Column, key: str) -> Column:
-    """Area and exchange codes of North American numbers begin with 2 to 9 and go on doing so."""
-    national = F.regexp_extract(value, r"\(?[2-9][0-9]{2}\)?[ .-]?[2-9][0-9]{2}[ .-][0-9]{4}$", 0)
+    """Area and exchange codes of North American numbers that begin with 2 to 9 go on doing so, and so do those with 0 or 1.
+
+    Thus a number is found again in its new form, and is the same with and without +1.
+    """
+    national = F.regexp_extract(value, r"^(?:[+]?1[ .-]?)?(\(?[0-9]{3}\)?[ .-]?[0-9]{3}[ .-][0-9]{4})$", 1)
     chars = F.filter(F.split(national, ""), lambda c: c != "")
     # The first digit of either code follows no other digit; the last four may begin with any.
     leads = F.transform(chars, lambda c, i: c.between("0", "9") & (i < F.size(chars) - 4) & ~F.coalesce(F.get(chars, i - 1), F.lit("")).between("0", "9"))
-    digits = F.zip_with(
-        chars, leads, lambda c, lead: F.when(lead, _digit(F.ascii(c) - ord("2"), 8)).when(c.between("0", "9"), _digit(F.ascii(c) - ord("0"), 10)).otherwise(_digit(F.lit(0), 1))
-    )
-    bases = F.zip_with(chars, leads, lambda c, lead: F.when(lead, ord("2")).when(c.between("0", "9"), ord("0")).otherwise(F.ascii(c)))
+    bases = F.zip_with(chars, leads, lambda c, lead: F.when(lead & (c >= "2"), ord("2")).when(c.between("0", "9"), ord("0")).otherwise(F.ascii(c)))
+    counts = F.zip_with(chars, leads, lambda c, lead: F.when(lead, F.when(c >= "2", 8).otherwise(2)).when(c.between("0", "9"), 10).otherwise(1))
+    digits = F.zip_with(F.zip_with(chars, bases, lambda c, b: F.ascii(c) - b), counts, _digit)
     local = F.array_join(F.zip_with(bases, feistel(digits, key, "phone"), lambda b, d: F.char(b + d["v"])), "")
     code = F.substring(value, F.lit(1), F.length(value) - F.length(national))
     return F.when(national != "", F.concat(code, local)).otherwise(_permuted_text(value, key, "phone", F.lit(3)))
