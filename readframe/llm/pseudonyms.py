@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 ROUNDS = 8
 
 _BYTE = "(?:25[0-5]|2[0-4][0-9]|1[0-9]{2}|[1-9]?[0-9])"
-_DATES = "|".join(f"[12][0-9]{{3}}{m}[0-9]{{2}}{m}[0-9]{{2}}|[0-9]{{2}}{m}[0-9]{{2}}{m}[12][0-9]{{3}}" for m in ("-", "/", "[.]"))
+_DATES = "|".join(f"[12][0-9]{{3}}{m}[0-9]{{1,2}}{m}[0-9]{{1,2}}|[0-9]{{1,2}}{m}[0-9]{{1,2}}{m}[12][0-9]{{3}}" for m in ("-", "/", "[.]"))
 # What each kind of value looks like, in order of precedence.
 PATTERNS = {
     "email": "(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]{1,64}+@[A-Za-z0-9-]{1,63}+(?:[.][A-Za-z0-9-]{1,63}+)+",
@@ -47,7 +47,8 @@ def pseudonymise(docs: DataFrame, key: str, text_col: str = "text", count_col: s
     What keeps its value: a card's first digit (its check digit is set anew), a
     phone number's country code, an e-mail address's domain, a date's year, and
     the AKIA of a cloud key. Dates such as 03/04/2020 are read month first unless
-    only day first is possible.
+    only day first is possible. A date with a one-digit day or month is written
+    without leading zeros.
     """
     docs, text = docs.drop(count_col), F.col(text_col)
     old = F.regexp_extract_all(text, F.lit(ANY), F.lit(0))
@@ -179,10 +180,12 @@ def _permuted_date(value: Column, key: str) -> Column:
     year_first = value.rlike("^[0-9]{4}")
     # Dots part day, month and year; other marks month, day and year, if that is a day at all.
     layouts = [("yyyy-MM-dd", year_first), ("dd-MM-yyyy", ~year_first & (mark == ".")), ("MM-dd-yyyy", ~year_first & (mark != ".")), ("dd-MM-yyyy", ~year_first & (mark != "."))]
+    zeros = F.when(plain.rlike("(?<![0-9])[0-9](?![0-9])"), "(?<![0-9])0").otherwise("(?!)")
     out = value
     for layout, applies in reversed(layouts):
-        day = F.try_to_timestamp(plain, F.lit(layout)).cast("date")
-        new = F.translate(F.date_format(_other_day(day, key), layout), "-", "|")
+        # Single letters read one or two digits.
+        day = F.try_to_timestamp(plain, F.lit(layout.replace("MM", "M").replace("dd", "d"))).cast("date")
+        new = F.translate(F.regexp_replace(F.date_format(_other_day(day, key), layout), zeros, F.lit("")), "-", "|")
         out = F.when(applies & day.isNotNull(), F.replace(new, F.lit("|"), mark)).otherwise(out)
     return out
 
