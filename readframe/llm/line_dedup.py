@@ -1,15 +1,15 @@
 """Removal of text blocks that an earlier document already has, by line alignment.
 
-A run is the shortest row of lines from a given one on that is long enough to be
-deleted; for most lines it is the line itself. Documents that share a run are found
-through its hash. A rare run links all documents that have it. A frequent one links
-each of them to the first alone, so links grow with the number of lines, not with its
-square, and still every run that was seen before leads to a document that has it.
+A run is the shortest row of lines from a given one on, or back from it, that is long
+enough to be deleted; for most lines it is the line itself. Documents that share a run
+are found through its hash. A rare run links all documents that have it. A frequent one
+links each of them to the first alone, so links grow with the number of lines, not with
+its square, and still every run that was seen before leads to a document that has it.
 Linked documents are aligned by patience diff: lines that occur once in both are
-matched in their longest common order, and matches grow from there. Lines that occur
-once in both but in another order begin blocks that moved, which are matched by
-themselves. Blocks that are long enough are deleted from the later document, the one
-with the larger id.
+matched in their longest common order, and matches grow from there. Blocks that moved,
+or whose lines repeat, are then found by their runs. As runs in both directions cover a
+block to its ends, it goes as a whole, however many documents have it. Blocks that are
+long enough are deleted from the later document, the one with the larger id.
 """
 
 from __future__ import annotations
@@ -30,6 +30,7 @@ MIN_CHARS = 40
 RARE = 8
 # Odd, so that it has an inverse among 64-bit integers.
 HASH_BASE = 0x9E3779B97F4A7C15
+BACK_BASE = pow(HASH_BASE, -1, 1 << 64)
 
 
 def remove_shared_blocks(
@@ -100,8 +101,14 @@ def linked_documents(sequences: DataFrame, min_chars: int, rare: int) -> DataFra
 
         for batch in batches:
             n_lines = batch.column(1).value_lengths().to_numpy(zero_copy_only=False)
-            starts, runs = run_hashes(*(batch.column(c).flatten().to_numpy() for c in (1, 2)), n_lines, min_chars)
-            docs = np.repeat(np.arange(len(n_lines)), n_lines)[starts]
+            lines, sizes = (batch.column(c).flatten().to_numpy() for c in (1, 2))
+            docs, runs = [], []
+            # With another base, a run back is never taken for one forward, unless it is a single line.
+            for step, base in ((1, HASH_BASE), (-1, BACK_BASE)):
+                starts, hashes = run_hashes(lines[::step], sizes[::step], n_lines[::step], min_chars, from_blank=True, base=base)
+                docs.append(np.repeat(np.arange(len(n_lines))[::step], n_lines[::step])[starts])
+                runs.append(hashes)
+            docs, runs = np.concatenate(docs), np.concatenate(runs)
             order = np.lexsort((runs, docs))
             docs, runs = docs[order], runs[order]
             new = np.ones(len(runs), bool)
@@ -121,55 +128,63 @@ def linked_documents(sequences: DataFrame, min_chars: int, rare: int) -> DataFra
     return to_first.union(to_each).distinct()
 
 
-def run_hashes(lines: np.ndarray, sizes: np.ndarray, n_lines: np.ndarray, min_chars: int) -> tuple[np.ndarray, np.ndarray]:
+def run_hashes(
+    lines: np.ndarray, sizes: np.ndarray, n_lines: np.ndarray, min_chars: int, from_blank: bool = False, base: int = HASH_BASE
+) -> tuple[np.ndarray, np.ndarray]:
     """First lines and hashes of the shortest runs that have ``min_chars`` characters.
 
     Lines of several documents follow each other; ``n_lines`` has their numbers. A
-    run begins at each line that isn't blank, if its document has enough text from
-    there on.
+    run begins at each line that isn't blank, or with ``from_blank`` at any, if its
+    document has enough text from there on.
     """
     last = np.repeat(np.cumsum(n_lines), n_lines)
-    chars = np.append(0, np.cumsum(sizes, dtype=np.int64))
-    ends = np.searchsorted(chars, chars[:-1] + max(min_chars, 1))
-    starts = np.flatnonzero((ends <= last) & (np.diff(chars) > 0))
+    ends = run_ends(sizes, min_chars)
+    starts = np.flatnonzero((ends <= last) & (from_blank | (sizes > 0)))
     # A run's hash is the sum of its lines' hashes times rising powers of the base: a difference of two sums, scaled back.
-    powers, back = (np.cumprod(np.full(len(lines), base, np.uint64)) for base in (HASH_BASE, pow(HASH_BASE, -1, 1 << 64)))
+    powers, back = (np.cumprod(np.full(len(lines), b, np.uint64)) for b in (base, pow(base, -1, 1 << 64)))
     sums = np.append(np.uint64(0), np.cumsum(lines.view(np.uint64) * powers))
     return starts, ((sums[ends[starts]] - sums[starts]) * back[starts]).view(np.int64)
 
 
+def run_ends(sizes: np.ndarray, min_chars: int) -> np.ndarray:
+    """For each line, the end of the shortest run from there on; beyond the last line if there isn't enough text."""
+    chars = np.append(0, np.cumsum(sizes, dtype=np.int64))
+    return np.searchsorted(chars, chars[:-1] + max(min_chars, 1))
+
+
 def shared_lines(old: Sequence[int], new: Sequence[int], sizes: Sequence[int], min_chars: int) -> list[int]:
     """Numbers of the new document's lines that lie in blocks of at least ``min_chars`` shared with the old one."""
     out: set[int] = set()
     block: list[int] = []
     last = (-2, -2)
-    matches = patience_matches(old, new)
-    for i, j in [*matches, *moved_matches(old, new, {j for _, j in matches}), (-2, -2)]:
+    for i, j in [*patience_matches(old, new), (-2, -2)]:
         if (i, j) != (last[0] + 1, last[1] + 1):
             if sum(sizes[x] for x in block) >= min_chars:
                 out.update(block)
             block = []
         block.append(j)
         last = (i, j)
+    known = set(old)
+    if any(x in known and j not in out for j, x in enumerate(new)):
+        out.update(lines_in_shared_runs(old, new, sizes, min_chars))
     return sorted(out)
 
 
-def moved_matches(old: Sequence[int], new: Sequence[int], matched: set[int]) -> Iterator[tuple[int, int]]:
-    """Matched positions of blocks that stand in another order in both, each around a line that occurs once in both."""
-    in_old, in_new = Counter(old), Counter(new)
-    place = {x: i for i, x in enumerate(old) if in_old[x] == 1 and in_new.get(x) == 1}
-    end = 0
-    for j, x in enumerate(new):
-        if j < end or j in matched or x not in place:
-            continue
-        i = place[x]
-        back = 0
-        while back < min(i, j) and old[i - back - 1] == new[j - back - 1]:
-            back += 1
-        end = j
-        while end < len(new) and i + end - j < len(old) and old[i + end - j] == new[end]:
-            end += 1
-        yield from ((i + k - j, k) for k in range(j - back, end))
+def lines_in_shared_runs(old: Sequence[int], new: Sequence[int], sizes: Sequence[int], min_chars: int) -> list[int]:
+    """Numbers of the new document's lines in runs that the old one has anywhere, in whatever order and however often."""
+    size = dict(zip(new, sizes, strict=True))
+    lines = np.array([*old, *new], np.int64)
+    # No shared run has a line that the new document lacks, so the size of such a line doesn't matter.
+    chars = np.array([*(size.get(x, min_chars) for x in old), *sizes], np.int64)
+    n_lines, is_new = np.array([len(old), len(new)]), np.arange(len(lines)) >= len(old)
+    shared = np.zeros(len(lines), bool)
+    for step in (1, -1):
+        starts, runs = run_hashes(lines[::step], chars[::step], n_lines[::step], min_chars, from_blank=True)
+        in_new = is_new[::step][starts]
+        found = starts[in_new & np.isin(runs, runs[~in_new])]
+        edges = np.bincount(found, minlength=len(lines) + 1) - np.bincount(run_ends(chars[::step], min_chars)[found], minlength=len(lines) + 1)
+        shared |= (np.cumsum(edges)[:-1] > 0)[::step]
+    return np.flatnonzero(shared[len(old) :]).tolist()
 
 
 def patience_matches(old: Sequence[int], new: Sequence[int]) -> list[tuple[int, int]]:
