@@ -192,22 +192,49 @@ def probability(shares: dict[str, float], weights: dict[int, float]) -> float:
 
 
 def fit(rows: list[dict[int, float]], good: np.ndarray, penalty: float = 0.01, rounds: int = 25) -> dict[int, float]:
-    """Weights by bucket of a logistic regression on probabilities, by Newton's method."""
-    buckets = sorted({b for row in rows for b in row})
-    column = {b: i for i, b in enumerate(buckets)}
-    x = np.zeros((len(rows), len(buckets)))
-    for i, row in enumerate(rows):
-        for bucket, share in row.items():
-            x[i, column[bucket]] = share
+    """Weights by bucket of a logistic regression on probabilities, by Newton's method.
+
+    Each step is solved by conjugate gradients. They only take products with the
+    rows' shares, so memory follows the number of shares, not that of buckets.
+    """
+    row = np.repeat(np.arange(len(rows)), [len(r) for r in rows])
+    buckets, column = np.unique(np.array([b for r in rows for b in r], np.int64), return_inverse=True)
+    share = np.array([x for r in rows for x in r.values()], float)
+
+    def by_row(v: np.ndarray) -> np.ndarray:
+        return np.bincount(row, share * v[column], len(rows))
+
+    def by_bucket(v: np.ndarray) -> np.ndarray:
+        return np.bincount(column, share * v[row], len(buckets))
+
     weights = np.zeros(len(buckets))
     for _ in range(rounds if rows else 0):
-        p = _sigmoid(x @ weights)
-        curve = (x.T * (p * (1 - p))) @ x + penalty * np.eye(len(weights))
-        step = np.linalg.solve(curve, x.T @ (good - p) - penalty * weights)
+        p = _sigmoid(by_row(weights))
+        curve = p * (1 - p)
+        diagonal = np.bincount(column, share**2 * curve[row], len(buckets)) + penalty
+        step = _solved(lambda v, curve=curve: by_bucket(curve * by_row(v)) + penalty * v, diagonal, by_bucket(good - p) - penalty * weights)
         weights += step / max(1.0, np.abs(step).max() / 10)
         if np.abs(step).max() < 1e-6:
             break
-    return dict(zip(buckets, weights.tolist(), strict=True))
+    return dict(zip(buckets.tolist(), weights.tolist(), strict=True))
+
+
+def _solved(product: Callable[[np.ndarray], np.ndarray], diagonal: np.ndarray, right: np.ndarray, steps: int = 1000) -> np.ndarray:
+    """The vector whose ``product`` is ``right``, by conjugate gradients scaled by the diagonal."""
+    x, rest = np.zeros(len(right)), right.copy()
+    way = scaled = rest / diagonal
+    size, enough = rest @ scaled, 1e-12 * (rest @ scaled)
+    for _ in range(steps):
+        if size <= enough:
+            break
+        turned = product(way)
+        length = size / (way @ turned)
+        x += length * way
+        rest -= length * turned
+        scaled = rest / diagonal
+        size, before = rest @ scaled, size
+        way = scaled + size / before * way
+    return x
 
 
 def _sigmoid(x):
