@@ -154,3 +154,10 @@ def test_pipeline_keeps_one_of_each_group(spark):
     assert len({r.doc_id for r in kept}) == len(kept)
     groups = {r.component_id for r in corpus_pipeline.near_duplicates(docs).collect()}
     assert {r.doc_id for r in kept} == groups
+
+
+def test_documents_without_an_own_id_stay(spark):
+    texts = ["one text about the sea and its ships", "quite another about bread, salt and butter", "a third that tells of snow on high mountains"]
+    rows = [(None, texts[0]), (None, texts[0]), (None, texts[1]), (4, texts[1]), (7, texts[2]), (7, "the fourth has nothing in common with any of them")]
+    kept = corpus_pipeline.drop_near_duplicates(spark, spark.createDataFrame(rows, "doc_id long, text string"), "").collect()
+    assert sorted(map(str, kept)) == sorted(map(str, spark.createDataFrame([rows[0], *rows[3:]], "doc_id long, text string").collect()))
