@@ -42,6 +42,7 @@ def highest_integer_scores(
     A component x becomes ``floor(scale * x)``. Queries are the rows whose id is
     divisible by ``query_every``; a query's own row isn't a candidate. Ties go to
     the smaller id. A query with fewer than ``k`` candidates gets all of them.
+    Rows that are equal in id and vector count as one, as query and as candidate.
     Rows take no part if their id or vector is null, or the vector is empty or has
     a null, infinite or not-a-number component; zero vectors do take part. Scores
     must stay within 64 bits.

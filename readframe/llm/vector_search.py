@@ -36,10 +36,11 @@ def search_in_blocks(
     ``best_in_block`` takes ids and vectors of a block and of a group of queries
     and gives query ids, row ids and scores, for each query at least its ``k``
     best in the block. Vectors only meet those of their own length. Ties go to
-    the smaller ``vec_id``.
+    the smaller ``vec_id``. Rows that are equal in id and vector count as one.
     """
     vectors = vectors.withColumn("size", F.size("vector"))
     rows, queries = vectors.agg(F.count("*"), F.count_if(is_query)).first()
+    vectors = vectors.distinct()
     blocks, groups = rows // block_rows + 1, queries // group_rows + 1
     number = F.pmod(F.xxhash64("id"), F.lit(blocks)).cast("int")
     group = F.pmod(F.xxhash64("id"), F.lit(groups)).cast("int")

@@ -57,6 +57,13 @@ def test_integer_search_is_exact(spark, monkeypatch, block_rows, few):
     assert found == _expected([(i, np.floor(1024 * np.array(v)).tolist()) for i, v in rows], 10, 100)
 
 
+@pytest.mark.parametrize("search", [one_bit_search.nearest_by_inner_product, impact_search.highest_integer_scores])
+def test_repeated_rows_count_as_one(spark, search):
+    rows = _rows(300, 8)
+    once, again = (_found(search(spark.createDataFrame(r, "vec_id long, embedding array<float>"))) for r in (rows, [*rows, *rows[:120], *rows[:1] * 30]))
+    assert once == again and len(once[0]) >= 10
+
+
 def test_postings_stop_early_on_proof():
     rng = np.random.default_rng(0)
     vectors = np.where(rng.random((5000, 40)) < 0.05, rng.integers(1, 1000, (5000, 40)), 0)
