@@ -10,6 +10,7 @@ holds so many tokens that its last, partly filled sequences don't count.
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -52,21 +53,28 @@ def pack_documents(
         import pyarrow as pa
 
         encoder = TextEncoder(tokenizer)
+        seen: Counter = Counter()
         for batch in batches:
             ids = [np.append(encoder.ids(t or ""), np.uint32(end_id)) for t in batch.column(1).to_pylist()]
             # Two bytes hold every id of a vocabulary this small.
             packed = [(x.astype("<u2") if x.max() < 1 << 16 else x.astype("<u4")).tobytes() for x in ids]
+            # Equal documents are numbered, so that many copies of one are dealt over all shards.
+            copies = []
+            for key in map(hash, zip(map(str, batch.column(0).to_pylist()), packed, strict=True)):
+                copies.append(seen[key])
+                seen[key] += 1
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array([len(x) for x in ids], pa.int64()), pa.array(packed, pa.binary())], names=[id_col, "n", "ids"]
+                [batch.column(0), pa.array([len(x) for x in ids], pa.int64()), pa.array(packed, pa.binary()), pa.array(copies, pa.int64())],
+                names=[id_col, "n", "ids", "_copy"],
             )
 
     def packed(batches: Iterator) -> Iterator:
         return _packed_shard(batches, max_tokens, id_col)
 
-    documents = rows.mapInArrow(encoded, StructType([id_field, StructField("n", LongType()), StructField("ids", BinaryType())]))
+    documents = rows.mapInArrow(encoded, StructType([id_field, StructField("n", LongType()), StructField("ids", BinaryType()), StructField("_copy", LongType())]))
     # The free space that a document needs: the length of its first, shorter piece.
     short = (F.col("n") - 1) % max_tokens + 1
-    shards = documents.repartition(size // shard_bytes + 1, F.xxhash64(id_col, "ids")).sortWithinPartitions(short.desc(), id_col, "ids")
+    shards = documents.repartition(size // shard_bytes + 1, F.xxhash64(id_col, "ids", "_copy")).sortWithinPartitions(short.desc(), id_col, "ids")
     schema = StructType(
         [id_field, StructField("piece", IntegerType()), *(StructField(c, LongType()) for c in ("start", "length")), StructField("ids", BinaryType())]
         + [StructField(c, LongType()) for c in ("sequence_id", "offset")]

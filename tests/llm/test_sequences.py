@@ -5,7 +5,7 @@ from __future__ import annotations
 import math
 import os
 import random
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
@@ -109,6 +109,13 @@ def test_documents_come_out_of_sequences_whole(spark):
     assert sequences <= 1.02 * sum(map(len, expected.values())) / 512 + 1
 
 
+def test_copies_of_a_document_are_dealt_over_shards(spark):
+    docs = spark.range(800).select(F.lit(1).alias("doc_id"), F.lit("the same ten words again and again and once more").alias("text"))
+    pieces = pack_documents(docs, tokenizer_file(BYTE_BPE), shard_bytes=5000).collect()
+    shards = Counter(r.sequence_id >> 40 for r in pieces)
+    assert len(pieces) == 800 and len(shards) > 4 and max(shards.values()) < 300
+
+
 def test_odd_documents_are_packed(odd_docs, no_docs):
     pieces = pack_documents(odd_docs, tokenizer_file(BYTE_BPE)).collect()
     documents, _ = _unpacked(pieces, 2048)
