@@ -57,26 +57,30 @@ def mix_sources(
     return mixed.withColumn("_place", place).repartition("_place").sortWithinPartitions("_place").drop("_place")
 
 
-def poisson_number(steps: Column, key: Column) -> Column:
+def poisson_number(table: Column, key: Column) -> Column:
     """How many steps of a distribution function lie up to the number from 0 to 1 that ``key`` stands for."""
     uniform = F.shiftrightunsigned(key, 11).cast("double") / F.lit(float(1 << 53))
-    start = F.struct(uniform.alias("u"), F.lit(0).alias("n"))
+    start = F.struct(uniform.alias("u"), table["first"].alias("n"))
     # The number travels in the state, so that it is hashed once a row.
-    return F.aggregate(steps, start, lambda s, x: F.struct(s["u"].alias("u"), (s["n"] + (x <= s["u"]).cast("int")).alias("n")), lambda s: s["n"])
+    return F.aggregate(table["steps"], start, lambda s, x: F.struct(s["u"].alias("u"), (s["n"] + (x <= s["u"]).cast("int")).alias("n")), lambda s: s["n"])
 
 
 def poisson_steps(rate: Column) -> Column:
-    """The Poisson distribution function at 0, 1, 2, ... as far as it differs from 1.
+    """The Poisson distribution function at ``first``, ``first + 1``, ... as far as it differs from 0 and 1.
 
     A number u between 0 and 1 stands for as many copies as there are steps up to
-    u. Terms are added up from their logarithms, so large rates don't underflow.
+    u, the ``first`` ones at 0 included. The table's length grows with the root of
+    the rate. Terms are added up relative to the first one and divided by their
+    sum, so large rates don't underflow.
     """
-    last = F.ceil(rate + 10 * F.sqrt(rate) + 20).cast("int")
-    start = F.struct((-rate).alias("log"), F.exp(-rate).alias("sum"), F.array(F.exp(-rate)).alias("steps"))
+    spread = 10 * F.sqrt(rate) + 20
+    first, last = F.greatest(F.floor(rate - spread), F.lit(0)).cast("int"), F.ceil(rate + spread).cast("int")
+    start = F.struct(F.lit(0.0).alias("log"), F.lit(1.0).alias("sum"), F.array(F.lit(1.0)).alias("steps"))
 
     def add(state: Column, k: Column) -> Column:
         log = state["log"] + F.log(rate) - F.log(k.cast("double"))
         total = state["sum"] + F.exp(log)
         return F.struct(log.alias("log"), total.alias("sum"), F.concat(state["steps"], F.array(total)).alias("steps"))
 
-    return F.aggregate(F.sequence(F.lit(1), last), start, add, lambda state: F.filter(state["steps"], lambda x: x < 1))
+    steps = F.aggregate(F.sequence(first + 1, last), start, add, lambda state: F.filter(F.transform(state["steps"], lambda x: x / state["sum"]), lambda x: x < 1))
+    return F.struct(first.alias("first"), steps.alias("steps"))

@@ -37,6 +37,12 @@ def test_large_rates_do_not_underflow(spark):
     assert spark.range(2000).select(F.avg(number)).first()[0] == pytest.approx(2000, abs=6)
 
 
+def test_tables_of_very_large_rates_are_short(spark):
+    rate = spark.range(1).select(mixing.poisson_steps(F.lit(1e5)).alias("table")).cache()
+    size, mean = rate.crossJoin(spark.range(200)).select(F.max(F.size("table.steps")), F.avg(mixing.poisson_number(F.col("table"), F.xxhash64("id")))).first()
+    assert size < 8000 and mean == pytest.approx(1e5, abs=100)
+
+
 def test_sources_reach_their_shares(spark):
     rows = spark.range(30_000).select(F.col("id").alias("doc_id"), F.lit("ten chars.").alias("text"), F.when(F.col("id") % 10 == 0, "small").when(F.col("id") % 10 < 9, "large").alias("source"))
     for weights, expected in ((None, {"small": 1 / 3, "large": 1 / 3, None: 1 / 3}), ({"small": 3, None: 1, "other": 5}, {"small": 0.75, None: 0.25})):
