@@ -18,6 +18,7 @@ from readframe.llm.line_dedup import remove_shared_blocks
 from readframe.llm.mixing import mix_sources
 from readframe.llm.one_bit_search import nearest_by_inner_product
 from readframe.llm.packing import pack_documents
+from readframe.llm.pieces import encode_texts
 from readframe.llm.pseudonyms import pseudonymise
 from readframe.llm.quality import score_quality
 from readframe.llm.simhash import near_duplicates
@@ -88,3 +89,10 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
 def documents_without_repeated_blocks(spark: SparkSession, folder: str) -> DataFrame:
     """The documents without text blocks that an earlier document has."""
     return remove_shared_blocks(table(spark, folder, "documents"))
+
+
+def documents_in_pieces(spark: SparkSession, folder: str) -> DataFrame:
+    """Number and digest of each document's sentencepiece ids, its end id included, and of the text they give back."""
+    rows = encode_texts(table(spark, folder, "documents"), tokenizer_file("piece_bpe_32k.model"), add_end=True)
+    ids = F.concat_ws(" ", F.col("ids").cast("array<string>"))
+    return rows.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(ids, 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
