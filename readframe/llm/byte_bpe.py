@@ -17,35 +17,56 @@ import numpy as np
 # The split pattern of byte-level BPE, with its last part apart.
 WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|"
 SPACES, SINGLE_SPACES = r"\s+(?!\S)|\s+", r"\s"
+LONG_BLANK = 10_000
 
 
 class TextEncoder:
-    """Encodes texts with the tokenizer whose JSON file content is given."""
+    """Encodes texts with the tokenizer whose JSON file content is given.
 
-    def __init__(self, tokenizer_json: str):
+    Strings of special tokens in a text are these tokens, or without ``special`` plain text.
+    """
+
+    def __init__(self, tokenizer_json: str, special: bool = True):
+        self._json, self._special, self._other = tokenizer_json, special, None
         vocabulary = ranked_vocabulary(json.loads(tokenizer_json))
-        self._whole = None
+        self._fast = vocabulary is not None
         if vocabulary:
             import tiktoken
 
-            ranks, special = vocabulary
+            ranks, added = vocabulary
             self._any, self._single = (
-                tiktoken.Encoding("byte_bpe", pat_str=WORDS + end, mergeable_ranks=ranks, special_tokens=special)
+                tiktoken.Encoding("byte_bpe", pat_str=WORDS + end, mergeable_ranks=ranks, special_tokens=added)
                 for end in (SPACES, SINGLE_SPACES)
             )
-        else:
-            from tokenizers import Tokenizer
-
-            self._whole = Tokenizer.from_str(tokenizer_json)
-            self._whole.no_truncation()
-            self._whole.no_padding()
 
     def ids(self, text: str) -> np.ndarray:
         """The text's token ids as unsigned 32-bit integers."""
-        if self._whole:
-            return np.array(self._whole.encode(text, add_special_tokens=False).ids, "<u4")
+        # The split pattern steps back over a row of white space, so a very long one is left to the other library.
+        if not self._fast or (len(text) > LONG_BLANK and re.search(rf"\s{{{LONG_BLANK}}}", text)):
+            return np.array(self._library().encode(text, add_special_tokens=False).ids, "<u4")
         encoding = self._any if re.search(r"\s\s", text) else self._single
-        return encoding.encode_to_numpy(text, allowed_special="all").astype("<u4", copy=False)
+        allowed = "all" if self._special else set()
+        return encoding.encode_to_numpy(text, allowed_special=allowed, disallowed_special=()).astype("<u4", copy=False)
+
+    def token_bytes(self) -> list[bytes]:
+        """The bytes that each id stands for."""
+        tokens = self._library().get_vocab(with_added_tokens=True)
+        added = {t.content for t in self._library().get_added_tokens_decoder().values()}
+        byte_of = _letters_of_bytes()
+        out = [b""] * (max(tokens.values()) + 1)
+        for token, i in tokens.items():
+            out[i] = token.encode() if token in added else bytes(byte_of[c] for c in token)
+        return out
+
+    def _library(self):
+        if self._other is None:
+            from tokenizers import Tokenizer
+
+            self._other = Tokenizer.from_str(self._json)
+            self._other.no_truncation()
+            self._other.no_padding()
+            self._other.encode_special_tokens = not self._special
+        return self._other
 
 
 def ranked_vocabulary(spec: dict) -> tuple[dict[bytes, int], dict[str, int]] | None:

@@ -22,8 +22,10 @@ from readframe.llm.pieces import encode_texts
 from readframe.llm.pseudonyms import pseudonymise
 from readframe.llm.quality import score_quality
 from readframe.llm.simhash import near_duplicates
+from readframe.llm.token_alignment import align_tokens, count_links
 from readframe.llm.token_counts import count_tokens
 from readframe.sources.tables import table
+from readframe.workspace import stored
 
 # The key of the pseudonyms; set PSEUDONYM_KEY to a secret one for data that leaves the house.
 DEFAULT_KEY = "readframe"
@@ -96,3 +98,11 @@ def documents_in_pieces(spark: SparkSession, folder: str) -> DataFrame:
     rows = encode_texts(table(spark, folder, "documents"), tokenizer_file("piece_bpe_32k.model"), add_end=True)
     ids = F.concat_ws(" ", F.col("ids").cast("array<string>"))
     return rows.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(ids, 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def documents_under_two_tokenizers(spark: SparkSession, folder: str) -> DataFrame:
+    """How a byte-level BPE's and a sentencepiece model's tokens lie on each document, and how usual its links are in all documents."""
+    aligned = align_tokens(table(spark, folder, "documents"), tokenizer_file("byte_bpe_50k.json"), tokenizer_file("piece_bpe_32k.model"))
+    digest = F.when(F.col("n_a") > 0, F.sha2("groups", 256)).otherwise("")
+    counted = count_links(stored(aligned.withColumn("groups_sha256", digest).drop("groups")))
+    return counted.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
