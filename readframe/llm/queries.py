@@ -18,6 +18,7 @@ from readframe.llm.line_dedup import remove_shared_blocks
 from readframe.llm.mixing import mix_sources
 from readframe.llm.one_bit_search import nearest_by_inner_product
 from readframe.llm.packing import pack_documents
+from readframe.llm.phrases import collocations
 from readframe.llm.pieces import encode_texts
 from readframe.llm.pseudonyms import pseudonymise
 from readframe.llm.quality import score_quality
@@ -106,3 +107,8 @@ def documents_under_two_tokenizers(spark: SparkSession, folder: str) -> DataFram
     digest = F.when(F.col("n_a") > 0, F.sha2("groups", 256)).otherwise("")
     counted = count_links(stored(aligned.withColumn("groups_sha256", digest).drop("groups")))
     return counted.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
+
+
+def document_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2,000 strongest phrases of two to four words in each language."""
+    return collocations(table(spark, folder, "documents"))
