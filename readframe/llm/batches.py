@@ -1,10 +1,11 @@
-"""Arrow batches of documents in parts of bounded size."""
+"""Helpers for tables of documents: parts of bounded size, and names that no column has."""
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 
 import numpy as np
+from pyspark.sql import DataFrame
 
 PART_BYTES = 4 << 20
 
@@ -20,3 +21,11 @@ def parts_by_size(batch, column: int, part_bytes: int = PART_BYTES) -> Iterator:
     edges = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), batch.num_rows]
     for start, end in zip(edges, edges[1:], strict=False):
         yield batch.slice(start, end - start)
+
+
+def new_name(rows: DataFrame, name: str) -> str:
+    """``name``, with as many underscores before it as no column of ``rows`` has."""
+    taken = {c.lower() for c in rows.columns}
+    while name.lower() in taken:
+        name = f"_{name}"
+    return name

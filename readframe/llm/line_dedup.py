@@ -49,11 +49,14 @@ def remove_shared_blocks(
     are ordered by a hash of their text. An input column named as ``count_col``
     is replaced.
     """
-    docs = docs.drop(count_col).withColumn("_text_hash", F.xxhash64(text_col))
-    lines = F.split(F.col(text_col), "\n")
-    document = F.struct(F.col(id_col).alias("id"), F.col("_text_hash").alias("text_hash"))
-    sequences = docs.where(F.col(id_col).isNotNull() & F.col(text_col).isNotNull()).select(
-        document.alias("doc"), F.transform(lines, lambda x: F.xxhash64(x)).alias("lines"), F.transform(lines, F.length).alias("sizes")
+    docs = docs.drop(count_col)
+    # The input travels as one column, so that none of its names can clash with those used here.
+    rows = docs.select(F.struct("*").alias("row"))
+    rows = rows.select("row", F.struct(F.col("row")[id_col].alias("id"), F.xxhash64(F.col("row")[text_col]).alias("text_hash")).alias("key"))
+    text = F.col("row")[text_col]
+    lines = F.split(text, "\n")
+    sequences = rows.where(F.col("key.id").isNotNull() & text.isNotNull()).select(
+        F.col("key").alias("doc"), F.transform(lines, lambda x: F.xxhash64(x)).alias("lines"), F.transform(lines, F.length).alias("sizes")
     )
     sequences = stored(sequences.dropDuplicates(["doc"]))
 
@@ -85,12 +88,13 @@ def remove_shared_blocks(
     gathered = blocks.groupBy("doc").agg(F.collect_list("removed").alias("removed"))
     gathered = gathered.join(sequences.select("doc", F.size("lines").alias("n_lines")), "doc").select("doc", "removed", "n_lines")
     runs = gathered.mapInArrow(kept, f"doc {doc_type}, runs array<struct<start:int,n:int>>, n int")
-    runs = stored(runs.select(F.col("doc.id").alias("_id"), F.col("doc.text_hash").alias("_hash"), F.col("runs").alias("_runs"), F.col("n").alias("_n")))
+    runs = stored(runs.select(F.col("doc").alias("changed"), "runs", F.col("n").alias("removed")))
 
-    joined = docs.join(runs, (F.col(id_col) == F.col("_id")) & (F.col("_text_hash") == F.col("_hash")), "left")
-    left = F.array_join(F.flatten(F.transform("_runs", lambda r: F.slice(lines, r["start"] + 1, r["n"]))), "\n")
-    joined = joined.withColumns({text_col: F.when(F.col("_runs").isNull(), F.col(text_col)).otherwise(left), count_col: F.coalesce("_n", F.lit(0))})
-    return joined.drop("_text_hash", "_id", "_hash", "_runs", "_n")
+    joined = rows.join(runs, F.col("key") == F.col("changed"), "left")
+    left = F.array_join(F.flatten(F.transform("runs", lambda r: F.slice(lines, r["start"] + 1, r["n"]))), "\n")
+    new = F.when(F.col("runs").isNull(), text).otherwise(left)
+    columns = [new.alias(c) if c == text_col else F.col("row")[c].alias(c) for c in docs.columns]
+    return joined.select(*columns, F.coalesce("removed", F.lit(0)).alias(count_col))
 
 
 def linked_documents(sequences: DataFrame, min_chars: int, rare: int) -> DataFrame:

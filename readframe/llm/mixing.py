@@ -34,27 +34,31 @@ def mix_sources(
     add up to 1. Without them all sources, a null one included, get the same
     share. Sources that aren't in ``weights``, or that have no text, have
     weight 0 and are left out. ``repeat`` is the mixture's size as a multiple of
-    the input's. Rows that are equal in id and text are decided alike. An input
-    column named as ``copy_col`` is replaced.
+    the input's. Each row is decided by its own number, made from its id, its text and
+    its place in the input, so equal rows aren't all kept or all dropped. An input column
+    named as ``copy_col`` is replaced.
     """
-    docs = docs.drop(copy_col)
-    size = F.coalesce(F.octet_length(F.col(text_col).cast("string")), F.lit(0))
-    sizes = stored(docs.groupBy(F.col(source_col).alias("_source")).agg(F.sum(size).cast("double").alias("_size")).where("_size > 0"))
+    # The input travels as one column, so that none of its names can clash with those used here.
+    rows = docs.drop(copy_col).select(F.struct("*").alias("row"))
+    doc_id, text, source = (F.col("row")[c] for c in (id_col, text_col, source_col))
+    size = F.coalesce(F.octet_length(text.cast("string")), F.lit(0))
+    sizes = stored(rows.groupBy(source.alias("source")).agg(F.sum(size).cast("double").alias("size")).where("size > 0"))
     weight = F.lit(1.0 if weights is None else 0.0)
-    for source, share in (weights or {}).items():
-        weight = F.when(F.col("_source").cast("string").eqNullSafe(F.lit(source)), float(share)).otherwise(weight)
-    weighted = sizes.withColumn("_weight", weight).where("_weight > 0")
-    total = sizes.agg(F.sum("_size")).first()[0] or 0.0
-    shares = weighted.agg(F.sum("_weight")).first()[0] or 1.0
-    rate = F.lit(repeat * total / shares) * F.col("_weight") / F.col("_size")
-    rates = weighted.select("_source", poisson_steps(rate).alias("_steps"))
-
-    mixed = docs.join(rates, F.col(source_col).eqNullSafe(F.col("_source")))
-    copies = poisson_number(F.col("_steps"), F.xxhash64(F.lit(seed), F.col(id_col), F.col(text_col)))
-    mixed = mixed.select(*docs.columns, F.posexplode(F.array_repeat(F.lit(0), copies)).alias(copy_col, "_zero")).drop("_zero")
-    place = F.xxhash64(F.lit(seed + 1), F.col(id_col), F.col(copy_col), F.col(text_col))
+    for name, share in (weights or {}).items():
+        weight = F.when(F.col("source").cast("string").eqNullSafe(F.lit(name)), float(share)).otherwise(weight)
+    weighted = sizes.withColumn("weight", weight).where("weight > 0")
+    total = sizes.agg(F.sum("size")).first()[0] or 0.0
+    shares = weighted.agg(F.sum("weight")).first()[0] or 1.0
+    rate = F.lit(repeat * total / shares) * F.col("weight") / F.col("size")
+    rates = weighted.select("source", poisson_steps(rate).alias("steps"))
+
+    numbered = rows.withColumn("number", F.xxhash64(F.lit(seed), doc_id, text, F.monotonically_increasing_id()))
+    mixed = numbered.join(rates, source.eqNullSafe(F.col("source")))
+    copies = F.array_repeat(F.lit(0), poisson_number(F.col("steps"), F.col("number")))
+    mixed = mixed.select("row", "number", F.posexplode(copies).alias("copy", "zero"))
     # A hash deals the copies over all tasks at random, and orders them at random within each.
-    return mixed.withColumn("_place", place).repartition("_place").sortWithinPartitions("_place").drop("_place")
+    placed = mixed.select("row", "copy", F.xxhash64("number", "copy").alias("place")).repartition("place").sortWithinPartitions("place")
+    return placed.select("row.*", F.col("copy").alias(copy_col))
 
 
 def poisson_number(table: Column, key: Column) -> Column:

@@ -26,7 +26,7 @@ from readframe.workspace import stored
 MIN_COUNT, MAX_WORDS, TOP = 30, 4, 2000
 SAMPLE = 8
 # Text that a task counts at once.
-PART_BYTES = 16 << 20
+PART_BYTES = 8 << 20
 # 8 MB of bits.
 BITS = 1 << 26
 # Lower case for A-Z, a line end for marks that end a piece, a blank for a tab.
@@ -144,44 +144,46 @@ def phrase_counts(
     texts: list[bytes], lang: str, max_words: int, before: np.ndarray | None, known: np.ndarray | None
 ) -> Iterator[tuple[int, np.ndarray, list[str | None], np.ndarray]]:
     """Size, hashes, texts (None in the border) and numbers of the phrases in texts of one language, by :func:`_counted`'s rule."""
-    import pandas as pd
+    import pyarrow as pa
     import xxhash
 
-    parts = b"\n".join(texts).translate(_PLAIN).replace(b"\n", b" \n ").split(b" ")
-    codes, different = pd.factorize(np.array(parts, object))
-    own = np.array([xxhash.xxh64_intdigest(w, hash_seed(lang)) for w in different], np.uint64)
-    is_word = np.array([w not in (b"", b"\n") for w in different], bool)
+    # Each word with the blank behind it, marks that end a piece being words too.
+    text = b"\n".join(texts).translate(_PLAIN).replace(b"\n", b" \n ") + b" "
+    edges = np.append(0, np.flatnonzero(np.frombuffer(text, np.uint8) == ord(" ")) + 1)
+    encoded = pa.Array.from_buffers(pa.large_binary(), len(edges) - 1, [None, pa.py_buffer(edges), pa.py_buffer(text)]).dictionary_encode()
+    codes, different = encoded.indices.to_numpy(), [w[:-1] for w in encoded.dictionary.to_pylist()]
     codes = codes[np.array([w != b"" for w in different], bool)[codes]]
-    words, word = is_word[codes], own[codes]
+    words = np.array([w != b"\n" for w in different], bool)[codes]
+    seed = xxhash.xxh32_intdigest(lang)  # phrases of different languages have different hashes
+    word = np.array([xxhash.xxh64_intdigest(w, seed) for w in different], np.uint64)[codes]
     if before is None and known is not None:
         yield 0, np.zeros(1, np.uint64), [None], np.array([words.sum()])
 
-    def in_table(table: np.ndarray | None, hashes: np.ndarray) -> np.ndarray:
-        if table is None:
-            return np.zeros(len(hashes), bool)
-        at = (hashes & np.uint64(BITS - 1)).astype(np.int64)
-        return (table[at >> 3] >> (at & 7).astype(np.uint8) & 1).astype(bool)
+    def taken_up(table: np.ndarray | None, eligible: np.ndarray) -> np.ndarray:
+        out = np.zeros(len(eligible), bool)
+        if table is not None:
+            places = np.flatnonzero(eligible)
+            at = hashes[places] & np.uint64(BITS - 1)
+            out[places] = table[at >> np.uint64(3)] >> (at & np.uint64(7)).astype(np.uint8) & 1
+        return out
 
     # Each place stands for the phrase that begins there. `now` and `then` tell whether it is taken up, and was before.
     hashes, parts_known, parts_before = word, words, words & (before is not None)
     for size in range(1, max_words + 1):
-        now = parts_known if known is None else parts_known & in_table(known, hashes)
-        then = parts_before & in_table(before, hashes)
+        now = parts_known if known is None else taken_up(known, parts_known)
+        then = taken_up(before, parts_before)
         border = now if known is None else parts_known & ~now & ~parts_before
         for chosen, as_text in ((now & ~then & (known is not None), True), (border, False)):
-            places = np.flatnonzero(chosen)
-            distinct, first, n = np.unique(hashes[places], return_index=True, return_counts=True)
+            found = hashes[chosen]
+            distinct, n = np.unique(found, return_counts=True)
+            phrases: list[str | None] = [None] * len(n)
+            if as_text and len(n):
+                # Any place of a phrase gives its text.
+                place = np.zeros(len(n), np.int64)
+                place[np.searchsorted(distinct, found)] = np.flatnonzero(chosen)
+                phrases = [b" ".join([different[c] for c in row]).decode() for row in codes[place[:, None] + np.arange(size)].tolist()]
             if len(n):
-                starts = places[first].tolist() if as_text else []
-                phrases = [b" ".join(different[codes[i : i + size]]).decode() for i in starts] or [None] * len(n)
                 yield size, distinct, phrases, n
         parts_known, parts_before = now[:-1] & now[1:], then[:-1] & then[1:]
         mixed = (hashes[:-1] ^ hashes[:-1] >> np.uint64(29)) * FACTOR + word[size:] * MIX
         hashes = mixed ^ mixed >> np.uint64(32)
-
-
-def hash_seed(lang: str) -> int:
-    """Phrases of different languages have different hashes."""
-    import xxhash
-
-    return xxhash.xxh32_intdigest(lang)

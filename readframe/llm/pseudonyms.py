@@ -17,18 +17,22 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from readframe.llm.batches import new_name
+
 ROUNDS = 8
 
 _BYTE = "(?:25[0-5]|2[0-4][0-9]|1[0-9]{2}|[1-9]?[0-9])"
 _DATES = "|".join(f"[12][0-9]{{3}}{m}[0-9]{{1,2}}{m}[0-9]{{1,2}}|[0-9]{{1,2}}{m}[0-9]{{1,2}}{m}[12][0-9]{{3}}" for m in ("-", "/", "[.]"))
+# Only slashes tell a date with a two-digit year from a version or a range.
+_SHORT_DATE = "[0-9]{1,2}/[0-9]{1,2}/[0-9]{2}"
 # What each kind of value looks like, in order of precedence.
 PATTERNS = {
-    "email": "(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]{1,64}+@[A-Za-z0-9-]{1,63}+(?:[.][A-Za-z0-9-]{1,63}+)+",
+    "email": "(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]{1,64}+@[A-Za-z0-9-]{1,63}+[.][A-Za-z0-9.-]{1,189}(?<=[A-Za-z0-9-])",
     "cloud_key": "(?<![A-Za-z0-9])AKIA[0-9A-Z]{16}(?![0-9A-Za-z])",
-    "secret": "(?<=[=:][ \"']{0,3})(?<=(?:password|passwd|token|secret|api_key|apikey)[ ]{0,2}[=:][ ]{0,2}[\"']?)[A-Za-z0-9+/_-]{8,}+",
+    "secret": "(?<=[=:][ \"']{0,3})(?<=(?i:password|passwd|token|secret|api_key|apikey)[ ]{0,2}[=:][ ]{0,2}[\"']?)[A-Za-z0-9+/_-]{8,}+",
     "ip": f"(?<![0-9.])(?:{_BYTE}[.]){{3}}{_BYTE}(?![.]?[0-9])",
-    "date": f"(?<![0-9./-])(?:{_DATES})(?![0-9]|[-/.][0-9])",
-    "ssn": "(?<![0-9-])(?!000|666|9)[0-9]{3}-(?!00)[0-9]{2}-(?!0000)[0-9]{4}(?![0-9-])",
+    "date": f"(?<![0-9./-])(?:{_DATES}|{_SHORT_DATE})(?![0-9]|[-/.][0-9])",
+    "ssn": "(?<![0-9-])(?<![0-9] )(?!000|666|9)[0-9]{3}(?:-(?!00)[0-9]{2}-| (?!00)[0-9]{2} )(?!0000)[0-9]{4}(?![ -]?[0-9])",
     # Brackets or +1 mark a phone number whatever its digits; without them, codes must begin with 2 to 9.
     "phone": "(?<![0-9+])(?:(?:[+]?1[ .-]?)?(?:[(][0-9]{3}[)][ ]?[0-9]{3}|[2-9][0-9]{2}[ .-][2-9][0-9]{2})|[+]1[ .-]?[0-9]{3}[ .-][0-9]{3})[ .-][0-9]{4}(?![0-9])"
     "|(?<![0-9+])[+][1-9](?:[ .-]?[0-9]){7,14}(?![0-9])",
@@ -51,17 +55,18 @@ def pseudonymise(docs: DataFrame, key: str, text_col: str = "text", count_col: s
     without leading zeros.
     """
     docs, text = docs.drop(count_col), F.col(text_col)
+    found_col = new_name(docs, "found")
     old = F.regexp_extract_all(text, F.lit(ANY), F.lit(0))
     found = F.struct(
         F.split(text, ANY, -1).alias("between"),
         F.transform(old, lambda value: F.struct(value.alias("old"), _pseudonym(value, key).alias("new"))).alias("values"),
     )
     # Most texts have nothing to replace and are left after one look.
-    docs = docs.withColumn("_found", F.when(text.rlike("[0-9@=:]") & text.rlike(ANY), found))
-    between, values = F.col("_found.between"), F.col("_found.values")
+    docs = docs.withColumn(found_col, F.when(text.rlike("[0-9@=:]") & text.rlike(ANY), found))
+    between, values = F.col(found_col)["between"], F.col(found_col)["values"]
     joined = F.array_join(F.zip_with(between, values, lambda a, b: F.concat(a, F.coalesce(b["new"], F.lit("")))), "")
     changed = F.size(F.filter(values, lambda v: v["old"] != v["new"]))
-    return docs.withColumns({text_col: F.coalesce(joined, text), count_col: F.when(values.isNull(), 0).otherwise(changed)}).drop("_found")
+    return docs.withColumns({text_col: F.coalesce(joined, text), count_col: F.when(values.isNull(), 0).otherwise(changed)}).drop(found_col)
 
 
 def _pseudonym(value: Column, key: str) -> Column:
@@ -70,7 +75,7 @@ def _pseudonym(value: Column, key: str) -> Column:
         "cloud_key": _permuted_text(value, key, "cloud_key", F.lit(4)),
         "ip": _permuted_ip(value, key),
         "date": _permuted_date(value, key),
-        "ssn": _permuted_text(value, key, "ssn"),
+        "ssn": _laid_out(_permuted_text(_digits_of(value), key, "ssn"), value),
         "phone": _permuted_phone(value, key),
         "card": _permuted_card(value, key),
     }
@@ -124,21 +129,43 @@ def _permuted_text(value: Column, key: str, kind: str, fixed: Column | None = No
     return F.array_join(F.zip_with(bases, feistel(digits, key, kind), lambda b, d: F.char(b + d["v"])), "")
 
 
+def _digits_of(value: Column) -> Column:
+    return F.regexp_replace(value, "[^0-9]", "")
+
+
+def _laid_out(digits: Column, value: Column) -> Column:
+    """The value with its digits replaced by others, one by one; what stands between them stays."""
+    new = F.filter(F.split(digits, ""), lambda c: c != "")
+    chars = F.filter(F.split(value, ""), lambda c: c != "")
+    start = F.struct(F.lit(0).alias("i"), F.lit("").alias("s"))
+
+    def add(state: Column, c: Column) -> Column:
+        digit = F.struct((state["i"] + 1).alias("i"), F.concat(state["s"], F.get(new, state["i"])).alias("s"))
+        return F.when(c.between("0", "9"), digit).otherwise(F.struct(state["i"].alias("i"), F.concat(state["s"], c).alias("s")))
+
+    return F.aggregate(chars, start, add, lambda state: state["s"])
+
+
 def _permuted_phone(value: Column, key: str) -> Column:
-    """Area and exchange codes of North American numbers that begin with 2 to 9 go on doing so, and so do those with 0 or 1.
+    """The digits alone are permuted, so a number is the same in every layout, with and without +1.
 
-    Thus a number is found again in its new form, and is the same with and without +1.
+    Area and exchange codes of North American numbers that begin with 2 to 9 go on doing
+    so, and so do those with 0 or 1: a number is found again in its new form.
     """
     national = F.regexp_extract(value, r"^(?:[+]?1[ .-]?)?(\(?[0-9]{3}\)?[ .-]?[0-9]{3}[ .-][0-9]{4})$", 1)
-    chars = F.filter(F.split(national, ""), lambda c: c != "")
-    # The first digit of either code follows no other digit; the last four may begin with any.
-    leads = F.transform(chars, lambda c, i: c.between("0", "9") & (i < F.size(chars) - 4) & ~F.coalesce(F.get(chars, i - 1), F.lit("")).between("0", "9"))
-    bases = F.zip_with(chars, leads, lambda c, lead: F.when(lead & (c >= "2"), ord("2")).when(c.between("0", "9"), ord("0")).otherwise(F.ascii(c)))
-    counts = F.zip_with(chars, leads, lambda c, lead: F.when(lead, F.when(c >= "2", 8).otherwise(2)).when(c.between("0", "9"), 10).otherwise(1))
-    digits = F.zip_with(F.zip_with(chars, bases, lambda c, b: F.ascii(c) - b), counts, _digit)
-    local = F.array_join(F.zip_with(bases, feistel(digits, key, "phone"), lambda b, d: F.char(b + d["v"])), "")
+    chars = F.filter(F.split(_digits_of(national), ""), lambda c: c != "")
+
+    def base(c: Column, i: Column) -> Column:
+        return F.when(i.isin(0, 3) & (c >= "2"), ord("2")).otherwise(ord("0"))
+
+    def count(c: Column, i: Column) -> Column:
+        return F.when(i.isin(0, 3), F.when(c >= "2", 8).otherwise(2)).otherwise(10)
+
+    digits = F.transform(chars, lambda c, i: _digit(F.ascii(c) - base(c, i), count(c, i)))
+    local = F.array_join(F.zip_with(F.transform(chars, base), feistel(digits, key, "phone"), lambda b, d: F.char(b + d["v"])), "")
     code = F.substring(value, F.lit(1), F.length(value) - F.length(national))
-    return F.when(national != "", F.concat(code, local)).otherwise(_permuted_text(value, key, "phone", F.lit(3)))
+    abroad = _laid_out(_permuted_text(_digits_of(value), key, "phone", F.lit(2)), value)
+    return F.when(national != "", F.concat(code, _laid_out(local, national))).otherwise(abroad)
 
 
 def _permuted_ip(value: Column, key: str) -> Column:
@@ -151,19 +178,7 @@ def _permuted_card(value: Column, key: str) -> Column:
     plain = F.regexp_replace(value, "[ -]", "")
     body = _permuted_text(F.substring(plain, F.lit(1), F.length(plain) - 1), key, "card", F.lit(1))
     check = (10 - _luhn_sum(F.concat(body, F.lit("0"))) % 10) % 10
-    new = F.filter(F.split(F.concat(body, check.cast("string")), ""), lambda c: c != "")
-    chars = F.filter(F.split(value, ""), lambda c: c != "")
-    # Separators stay where they were.
-    state = F.struct(F.lit(0).alias("i"), F.lit("").alias("s"))
-    spaced = F.aggregate(
-        chars,
-        state,
-        lambda s, c: F.when(c.between("0", "9"), F.struct((s["i"] + 1).alias("i"), F.concat(s["s"], F.get(new, s["i"])).alias("s"))).otherwise(
-            F.struct(s["i"].alias("i"), F.concat(s["s"], c).alias("s"))
-        ),
-        lambda s: s["s"],
-    )
-    return F.when(_luhn_sum(plain) % 10 == 0, spaced).otherwise(value)
+    return F.when(_luhn_sum(plain) % 10 == 0, _laid_out(F.concat(body, check.cast("string")), value)).otherwise(value)
 
 
 def _luhn_sum(digits: Column) -> Column:
@@ -177,6 +192,10 @@ def _permuted_date(value: Column, key: str) -> Column:
     """Another day of the same year; what isn't a day of the calendar stays."""
     mark = F.regexp_extract(value, "[-/.]", 0)
     plain = F.regexp_replace(value, "[/.]", "-")
+    # Two digits stand for a year from 1930 to 2029.
+    short = plain.rlike("-[0-9]{1,2}-[0-9]{2}$") & ~value.rlike("^[0-9]{4}")
+    century = F.when(plain.rlike("-[3-9][0-9]$"), "-19$1").otherwise("-20$1")
+    plain = F.when(short, F.regexp_replace(plain, F.lit("-([0-9]{2})$"), century)).otherwise(plain)
     year_first = value.rlike("^[0-9]{4}")
     # Dots part day, month and year; other marks month, day and year, if that is a day at all.
     layouts = [("yyyy-MM-dd", year_first), ("dd-MM-yyyy", ~year_first & (mark == ".")), ("MM-dd-yyyy", ~year_first & (mark != ".")), ("dd-MM-yyyy", ~year_first & (mark != "."))]
@@ -186,6 +205,7 @@ def _permuted_date(value: Column, key: str) -> Column:
         # Single letters read one or two digits.
         day = F.try_to_timestamp(plain, F.lit(layout.replace("MM", "M").replace("dd", "d"))).cast("date")
         new = F.translate(F.regexp_replace(F.date_format(_other_day(day, key), layout), zeros, F.lit("")), "-", "|")
+        new = F.when(short, F.regexp_replace(new, "[0-9]{2}([0-9]{2})$", "$1")).otherwise(new)
         out = F.when(applies & day.isNotNull(), F.replace(new, F.lit("|"), mark)).otherwise(out)
     return out
 

@@ -14,7 +14,9 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from readframe.llm import mixing
 from readframe.llm.byte_bpe import TextEncoder
+from readframe.llm.line_dedup import remove_shared_blocks
 from readframe.llm.packing import pack_documents
+from readframe.llm.pseudonyms import pseudonymise
 from readframe.llm.queries import tokenizer_file
 from readframe.llm.token_counts import TokenCounter, count_tokens
 from readframe.sources.tables import table
@@ -60,6 +62,29 @@ def test_odd_documents_are_mixed(odd_docs, no_docs):
     assert mixing.mix_sources(no_docs).count() == 0
 
 
+def test_equal_rows_are_decided_one_by_one(spark):
+    rows = spark.range(40_000).select(F.lit(None).cast("long").alias("doc_id"), F.lit("the same text").alias("text"), F.lit("a").alias("source"))
+    counts = [mixing.mix_sources(rows, seed=seed).count() for seed in range(3)]
+    assert counts == pytest.approx([40_000] * 3, rel=0.03)
+
+
+def test_columns_of_any_name_survive(spark):
+    names = ["_id", "_source", "_key", "_found", "_text_hash", "_runs", "_place", "row", "key", "number", "steps", "place", "found", "changed", "removed", "copy"]
+    docs = spark.createDataFrame([(i, f"A sentence of its own, with number {i}.\nAnd 10.2.3.{i}", "a", *names) for i in range(20)], ["doc_id", "text", "source", *names])
+    for out in (mixing.mix_sources(docs, repeat=5), remove_shared_blocks(docs), pseudonymise(docs, "k"), corpus_pipeline.drop_near_duplicates(spark, docs, "")):
+        first = out.first()
+        assert all(first[c] == c for c in names if c != "copy") and set(docs.columns) <= set(out.columns)
+
+
+def test_very_long_blanks_are_encoded(spark):
+    text = "a" + " " * 1_000_000 + "b"
+    (row,) = pack_documents(spark.createDataFrame([(1, text)], "doc_id long, text string"), tokenizer_file(BYTE_BPE), max_tokens=1 << 21).collect()
+    from tokenizers import Tokenizer
+
+    expected = Tokenizer.from_file(tokenizer_file(BYTE_BPE)).encode(text, add_special_tokens=False).ids
+    assert np.frombuffer(row.ids, "<u4").tolist() == [*expected, 0]
+
+
 def test_fast_ids_are_those_of_the_library(spark):
     from tokenizers import Tokenizer
 
