@@ -16,6 +16,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from readframe.llm.batches import new_name
 from readframe.llm.line_dedup import remove_shared_blocks
 from readframe.llm.mixing import mix_sources
 from readframe.llm.packing import pack_documents
@@ -41,10 +42,11 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
     Documents without an id come last, and stay if their group has no other.
     """
+    name = new_name(docs, "key")
     key = F.struct(F.col("doc_id").isNull().alias("no_id"), F.col("doc_id").alias("id"), F.xxhash64("text").alias("text_hash"))
-    keyed = docs.withColumn("_key", key)
-    first = near_duplicates(keyed, id_col="_key").where(F.col("_key") == F.col("component_id")).select("_key").distinct()
-    return keyed.join(first, "_key", "left_semi").dropDuplicates(["_key"]).select(docs.columns)
+    keyed = docs.withColumn(name, key)
+    first = near_duplicates(keyed, id_col=name).where(F.col(name) == F.col("component_id")).select(name).distinct()
+    return keyed.join(first, name, "left_semi").dropDuplicates([name]).select(docs.columns)
 
 
 def mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
