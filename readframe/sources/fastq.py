@@ -76,6 +76,14 @@ def read_fastq(records: DataFrame, lanes: DataFrame, raw: bool = False) -> DataF
     )
 
 
+def read_lane_records(records: DataFrame) -> DataFrame:
+    """Valid reads, as :func:`read_fastq` gives them, of records that name their lane and mate themselves."""
+    valid = records.dropDuplicates(["lane", "mate", "record_no"]).where(malformed_reason().isNull())
+    return valid.select(
+        F.col("lane").alias("sample"), F.col("mate").cast("int"), F.col("record_no").cast("long").alias("read_index"), clean_qname(F.col("header")).alias("qname"), "seq", "qual"
+    )
+
+
 def quarantined_records(records: DataFrame, lanes: DataFrame) -> DataFrame:
     """Malformed records set aside: ``(sample, mate, file, record_no, reason)``."""
     rec = _labelled_records(records, lanes).where(F.col("reason").isNotNull())
