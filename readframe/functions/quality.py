@@ -14,7 +14,8 @@ def _c(c: str | Column) -> Column:
 
 def phred_array(qual: str | Column) -> Column:
     """``array<int>``: each character's code minus 33, in order."""
-    return F.transform(F.split(_c(qual), ""), lambda ch: F.ascii(ch) - PHRED_OFFSET)
+    # Splitting an empty string gives one empty part.
+    return F.transform(F.filter(F.split(_c(qual), ""), lambda ch: ch != ""), lambda ch: F.ascii(ch) - PHRED_OFFSET)
 
 
 def phred_at(qual: str | Column, offset: Column) -> Column:

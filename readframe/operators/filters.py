@@ -112,6 +112,6 @@ def assign_regions(aln: DataFrame, size: int = 1000, mode: str = "start") -> Dat
         return kept.withColumn("region_no", first.cast("long"))
     if mode == "overlap":
         last = F.floor((re_ - 1) / size)
-        # A zero-length span (pos - 1) still belongs to the start's region.
-        return kept.withColumn("region_no", F.explode(F.sequence(first, F.greatest(first, last))).cast("long"))
+        # A read without genome bases may end before its start's region, and then overlaps none.
+        return kept.withColumn("region_no", F.explode(F.when(last >= first, F.sequence(first.cast("long"), last.cast("long"))).otherwise(F.array().cast("array<long>"))))
     raise ValueError(f"unknown mode {mode!r}")

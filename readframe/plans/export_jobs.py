@@ -155,9 +155,16 @@ def write_sam(spark: SparkSession, root: str) -> DataFrame:
 # --- VCF text --------------------------------------------------------------
 
 def qual_text(q) -> F.Column:
-    """Shortest text that reads back to the same double (106.69, 30)."""
+    """Fewest plain digits that read back to the same double (106.69, 30, 0.0001, 10000000)."""
     s = q.cast("string")
-    return F.when(q.isNull(), F.lit(".")).otherwise(F.regexp_replace(s, r"\.0$", ""))
+    # Beyond seven digits the text has an exponent: its digits are moved by hand, since decimals hold only 38.
+    parts = [F.regexp_extract(s, r"^(-?)([0-9])\.([0-9]+)E(-?[0-9]+)$", i) for i in range(1, 5)]
+    digits, power = F.concat(parts[1], F.regexp_replace(parts[2], "^0$", "")), parts[3].try_cast("int")
+    small = F.concat(F.lit("0."), F.repeat(F.lit("0"), -power - 1), digits)
+    whole = F.rpad(digits, F.greatest(power + 1, F.length(digits)), F.lit("0"))
+    large = F.concat(F.substring(whole, F.lit(1), power + 1), F.when(F.length(whole) > power + 1, F.concat(F.lit("."), F.substr(whole, power + 2))).otherwise(""))
+    plain = F.when(power < 0, small).otherwise(large)
+    return F.when(q.isNull(), F.lit(".")).when(power.isNotNull(), F.concat(parts[0], plain)).otherwise(F.regexp_replace(s, r"\.0$", ""))
 
 
 def vcf_record_line() -> F.Column:

@@ -37,7 +37,7 @@ def realign_indels(spark: SparkSession, root: str, lod: float = 5.0) -> DataFram
     blocks, contigs = genome(spark, root)
     aln = alignments(spark, root)
     targets = _realignment_targets(aln, table(spark, root, "known_variants"), contigs)
-    return _realign.realign(aln, targets, blocks, contigs, _realign.observed_candidates(aln), lod)
+    return _realign.realign(aln, targets, blocks, contigs, _realign.observed_candidates(aln, blocks), lod)
 
 
 def realign_known_indels(spark: SparkSession, root: str, lod: float = 0.4) -> DataFrame:
@@ -159,7 +159,7 @@ def refine_alignments(spark: SparkSession, root: str, run: str = DEFAULT_RUN, lo
     known = table(spark, root, "known_variants")
     aln = cut_lineage(duplicates.remove_duplicates(alignments(spark, root)))
     targets = _realignment_targets(aln, known, contigs)
-    cands = _realign.observed_candidates(aln).unionByName(_realign.known_candidates(known)).distinct()
+    cands = _realign.observed_candidates(aln, blocks).unionByName(_realign.known_candidates(known))
     moved = _realign.realign(aln, targets, blocks, contigs, cands, lod)
     path = f"{store_root(spark)}/refined_alignments"
     write_alignments_df(spark, moved, run, path)
@@ -167,11 +167,15 @@ def refine_alignments(spark: SparkSession, root: str, run: str = DEFAULT_RUN, lo
 
 
 def pileup_call_records(calls: DataFrame) -> DataFrame:
-    """Pileup calls as VCF-style call rows with DP, MQ, DP4 and INDEL in INFO."""
+    """Pileup calls as VCF-style call rows with DP, MQ, DP4, PV4 and INDEL in INFO.
+
+    Of the four bias tests in PV4 only that of the strands is made; the others are 1.
+    """
     dp4 = F.array_join(F.transform("dp4", lambda x: F.coalesce(x, F.lit(0)).cast("string")), ",")
     info = F.concat(
         F.when(F.col("is_indel"), F.lit("INDEL;")).otherwise(F.lit("")),
         F.format_string("DP=%d;MQ=%d;DP4=", F.col("dp"), F.round("mq").cast("int")), dp4,
+        F.format_string(";PV4=%.3g,1,1,1", "strand_bias"),
     )
     return calls.select(
         "sample", "contig", "pos", F.lit(None).cast("string").alias("id"), "ref", "alt", F.round("qual", 2).alias("qual"),
