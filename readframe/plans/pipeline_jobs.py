@@ -104,13 +104,13 @@ def call_snps_by_group(spark: SparkSession, root: str, run: str = DEFAULT_RUN, c
 
 # --- alignment of FASTQ pairs ---------------------------------------------
 
-def pair_alignments_df(r: DataFrame, blocks: DataFrame, contigs: DataFrame, max_insert: int = pairing.DEFAULT_MAX_INSERT) -> DataFrame:
+def pair_alignments_df(r: DataFrame, blocks: DataFrame, contigs: DataFrame, max_insert: int | None = None) -> DataFrame:
     """Placements of every mate, paired and rescued; placements are computed once."""
     hits = cut_lineage(align.align_reads_gapped(r, blocks, contigs))
     return pairing.pair_alignments(hits, r, blocks, contigs, max_insert)
 
 
-def pair_alignments(spark: SparkSession, root: str, max_insert: int = pairing.DEFAULT_MAX_INSERT) -> DataFrame:
+def pair_alignments(spark: SparkSession, root: str, max_insert: int | None = None) -> DataFrame:
     """SAM records of both mates of every read pair of the run."""
     blocks, contigs = genome(spark, root)
     return pair_alignments_df(reads(spark, root), blocks, contigs, max_insert)
