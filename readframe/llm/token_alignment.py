@@ -25,6 +25,8 @@ from readframe.llm.batches import parts_by_size
 from readframe.llm.byte_bpe import TextEncoder
 from readframe.llm.pieces import BLANK, PieceEncoder
 
+# Text that a task aligns at once; its tokens take some forty times as much memory.
+PART_BYTES = 2 << 20
 # So many tokens of one document are merged at one place of the vector.
 STRETCH = 256
 # Documents with so many distinct links in all form a block.
@@ -57,7 +59,7 @@ def align_tokens(docs: DataFrame, bpe_path: str, piece_path: str, id_col: str =
         # The task's number in the upper bits keeps blocks of all tasks apart.
         block, held = TaskContext.get().partitionId() << 32, 0
         for batch in batches:
-            for part in parts_by_size(batch, 1):
+            for part in parts_by_size(batch, 1, PART_BYTES):
                 a, b, ends_a, ends_b = pair.tokens([t or "" for t in part.column(1).to_pylist()])
                 doc, at_a, at_b = lockstep_cuts(ends_a, ends_b)
                 links, times = distinct_links(len(a), doc, np.concatenate(a)[at_a], np.concatenate(b)[at_b])
