@@ -25,6 +25,8 @@ from readframe.workspace import stored
 
 MIN_COUNT, MAX_WORDS, TOP = 30, 4, 2000
 SAMPLE = 8
+# Text to a range of hashes, whose border phrases one task adds up.
+RANGE_BYTES = 4 << 20
 # Text that a task counts at once.
 PART_BYTES = 8 << 20
 # 8 MB of bits.
@@ -83,18 +85,19 @@ def collocations(
 def frequent_phrases(docs: DataFrame, min_count: int, max_words: int, text_col: str = "text", group_col: str = "lang") -> tuple[DataFrame, DataFrame]:
     """``(lang, phrase, n)`` of all phrases of up to ``max_words`` words that occur ``min_count`` times, and ``(lang, n)``, all words."""
     texts = docs.select(F.coalesce(F.col(group_col).cast("string"), F.lit("und")).alias("lang"), F.col(text_col).cast("string").alias("text")).where("text != ''")
+    ranges = (texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // RANGE_BYTES + 1
     # A phrase's share of the sample varies, so fewer than its part of the counts must do.
     in_sample = texts.where(F.pmod(F.xxhash64("text"), F.lit(SAMPLE)) == 0)
-    proposed = _counted(in_sample, max_words, None, None, min_count=max(2, min_count // (2 * SAMPLE)))
+    _, proposed = _counted(in_sample, max_words, None, None, max(2, min_count // (2 * SAMPLE)), ranges)
     before, known = None, _bits(proposed)
     found = words = None
     while True:
-        counted = stored(_counted(texts, max_words, before, known, min_count))
+        counted, border = _counted(texts, max_words, before, known, min_count, ranges)
         if words is None:
-            words = counted.where("size = 0").select("lang", "n")
-        taken = counted.where("phrase is not null").select("lang", "phrase", "n")
+            words = stored(counted.where("size = 0").select("lang", "n"))
+        taken = stored(counted.where("size > 0").select("lang", "phrase", "n"))
         found = taken if found is None else found.unionByName(taken)
-        missed = _bits(counted.where("size > 0 and phrase is null"))
+        missed = _bits(border)
         if not missed.any():
             return found, words
         before, known = known, known | missed
@@ -112,38 +115,66 @@ def _bits(phrases: DataFrame) -> np.ndarray:
     return out
 
 
-def _counted(texts: DataFrame, max_words: int, before: np.ndarray | None, known: np.ndarray | None, min_count: int) -> DataFrame:
-    """Phrases that occur ``min_count`` times, with their number: ``(lang, size, hash, phrase, n)``.
+def _counted(texts: DataFrame, max_words: int, before: np.ndarray | None, known: np.ndarray | None, min_count: int, ranges: int) -> tuple[DataFrame, DataFrame]:
+    """Phrases that occur ``min_count`` times: ``(lang, size, phrase, n)`` of those taken up, ``(hash)`` of the border's.
 
-    With ``known``, a phrase is counted if its two parts of one word less are known:
-    under its text if it is known itself, else under its hash alone. What was counted so
-    with ``before`` is left out. Without ``known`` all phrases are counted under their
-    hashes. In the first pass a row of ``size`` 0 has the number of all words.
+    With ``known``, a phrase is counted if its two parts of one word less are known: under
+    its text if it is known itself, else in the border. What was counted so with ``before``
+    is left out. Without ``known`` all phrases are in the border. In the first pass a row
+    of ``size`` 0 has the number of all words.
+
+    Most phrases of the border are seen once or twice, so they travel packed, by ranges of
+    their hashes: 32 bits of the hash and a number. Two phrases that share both range and
+    bits may be taken up needlessly.
     """
-    spark = texts.sparkSession
-    tables = spark.sparkContext.broadcast((before, known))
+    tables = texts.sparkSession.sparkContext.broadcast((before, known))
+    # No part's number has to pass the least count.
+    packed_phrase = np.dtype([("hash", "<u4"), ("n", "u1" if min_count < 256 else "<u4")])
 
     def count(batches: Iterator) -> Iterator:
         import pyarrow as pa
 
-        names, types = ["lang", "size", "hash", "phrase", "n"], [pa.string(), pa.int32(), pa.int64(), pa.string(), pa.int64()]
+        names, types = ["lang", "size", "phrase", "n", "range", "packed"], [pa.string(), pa.int32(), pa.string(), pa.int64(), pa.int64(), pa.binary()]
         for part in (p for batch in batches for p in parts_by_size(batch, 1, PART_BYTES)):
             languages = part.column(0).dictionary_encode()
             for i, lang in enumerate(languages.dictionary.to_pylist()):
                 rows = part.column(1).take(pa.array(np.flatnonzero(languages.indices.to_numpy() == i)))
                 for size, hashes, phrases, n in phrase_counts(rows.cast(pa.binary()).to_pylist(), lang, max_words, *tables.value):
-                    columns = [[lang] * len(n), np.full(len(n), size), hashes.view(np.int64), phrases, n]
-                    yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types, strict=True)], names=names)
+                    if phrases is None:
+                        columns = [None, None, None, None, *packed_ranges(hashes, n)]
+                    else:
+                        columns = [[lang] * len(n), np.full(len(n), size), phrases, n, None, None]
+                    rows_out = len(columns[4] if phrases is None else n)
+                    yield pa.RecordBatch.from_arrays([pa.nulls(rows_out, t) if c is None else pa.array(c, t) for c, t in zip(columns, types, strict=True)], names=names)
+
+    def packed_ranges(hashes: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, list[bytes]]:
+        place = (hashes >> np.uint64(32)) % np.uint64(ranges)
+        order = np.argsort(place, kind="stable")
+        out = np.empty(len(n), packed_phrase)
+        out["hash"], out["n"] = hashes[order].astype(np.uint32), np.minimum(n[order], min_count)
+        present, first = np.unique(place[order], return_index=True)
+        raw, edges = out.tobytes(), [*(first * packed_phrase.itemsize).tolist(), len(out) * packed_phrase.itemsize]
+        return present.astype(np.int64), [raw[a:b] for a, b in zip(edges, edges[1:], strict=False)]
+
+    def frequent(rows):
+        import pyarrow as pa
+
+        phrases = np.frombuffer(b"".join(rows.column("packed").to_pylist()), packed_phrase)
+        phrases = phrases[np.argsort(phrases["hash"])]
+        hashes, first = np.unique(phrases["hash"], return_index=True)
+        often = np.add.reduceat(phrases["n"].astype(np.int64), first) >= min_count
+        return pa.table({"hash": hashes[often].astype(np.int64)})
 
-    rows = texts.mapInArrow(count, "lang string, size int, hash long, phrase string, n long")
-    summed = rows.groupBy("lang", "size", "hash", "phrase").agg(F.sum("n").alias("n"))
-    return summed.where((F.col("n") >= min_count) | (F.col("size") == 0))
+    rows = stored(texts.mapInArrow(count, "lang string, size int, phrase string, n long, range long, packed binary"))
+    summed = rows.where("packed is null").groupBy("lang", "size", "phrase").agg(F.sum("n").alias("n"))
+    border = rows.where("packed is not null").select("range", "packed").groupBy("range").applyInArrow(frequent, "hash long")
+    return summed.where((F.col("n") >= min_count) | (F.col("size") == 0)), border
 
 
 def phrase_counts(
     texts: list[bytes], lang: str, max_words: int, before: np.ndarray | None, known: np.ndarray | None
-) -> Iterator[tuple[int, np.ndarray, list[str | None], np.ndarray]]:
-    """Size, hashes, texts (None in the border) and numbers of the phrases in texts of one language, by :func:`_counted`'s rule."""
+) -> Iterator[tuple[int, np.ndarray, list[str | None] | None, np.ndarray]]:
+    """Size, hashes, texts (no list for the border) and numbers of the phrases in texts of one language, by :func:`_counted`'s rule."""
     import pyarrow as pa
     import xxhash
 
@@ -176,7 +207,7 @@ def phrase_counts(
         for chosen, as_text in ((now & ~then & (known is not None), True), (border, False)):
             found = hashes[chosen]
             distinct, n = np.unique(found, return_counts=True)
-            phrases: list[str | None] = [None] * len(n)
+            phrases = None
             if as_text and len(n):
                 # Any place of a phrase gives its text.
                 place = np.zeros(len(n), np.int64)
