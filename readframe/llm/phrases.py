@@ -86,9 +86,9 @@ def frequent_phrases(docs: DataFrame, min_count: int, max_words: int, text_col:
     """``(lang, phrase, n)`` of all phrases of up to ``max_words`` words that occur ``min_count`` times, and ``(lang, n)``, all words."""
     texts = docs.select(F.coalesce(F.col(group_col).cast("string"), F.lit("und")).alias("lang"), F.col(text_col).cast("string").alias("text")).where("text != ''")
     ranges = (texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // RANGE_BYTES + 1
-    # A phrase's share of the sample varies, so fewer than its part of the counts must do.
+    # What the sample proposes needs only its part of the count; phrases that fall short there are found in the border.
     in_sample = texts.where(F.pmod(F.xxhash64("text"), F.lit(SAMPLE)) == 0)
-    _, proposed = _counted(in_sample, max_words, None, None, max(2, min_count // (2 * SAMPLE)), ranges)
+    _, proposed = _counted(in_sample, max_words, None, None, max(2, min_count // SAMPLE), ranges)
     before, known = None, _bits(proposed)
     found = words = None
     while True:
