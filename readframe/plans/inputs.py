@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
+from readframe.operators.seed_index import stored_seeds
 from readframe.sources.fasta import read_fasta
 from readframe.sources.fastq import read_fastq
 from readframe.sources.sam import read_sam
 from readframe.sources.tables import table
-from readframe.workspace import cut_lineage
+from readframe.workspace import cut_lineage, store_root
 
 DEFAULT_RUN = "heart"
 
@@ -30,3 +33,8 @@ def genome(spark: SparkSession, root: str, block_size: int = 1000) -> tuple[Data
 
 def reads(spark: SparkSession, root: str) -> DataFrame:
     return read_fastq(table(spark, root, "fastq_records"), table(spark, root, "lanes"))
+
+
+def seeds(blocks: DataFrame) -> Callable[[int], DataFrame]:
+    """The stored seed index of a genome, which all jobs on that genome share."""
+    return stored_seeds(blocks, f"{store_root(blocks.sparkSession)}/genome_seeds")

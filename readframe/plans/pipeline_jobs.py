@@ -13,7 +13,7 @@ from readframe.operators import calls as cl
 from readframe.operators.intervals import realignment_targets as _realignment_targets
 from readframe.operators import realign as _realign
 from readframe.plans.export_jobs import qual_text, read_alignments_df, write_alignments_df
-from readframe.plans.inputs import DEFAULT_RUN, alignments, genome, reads
+from readframe.plans.inputs import DEFAULT_RUN, alignments, genome, reads, seeds
 from readframe.sources import store
 from readframe.sources.tables import table
 from readframe.sources.text import read_numbered_lines
@@ -106,7 +106,7 @@ def call_snps_by_group(spark: SparkSession, root: str, run: str = DEFAULT_RUN, c
 
 def pair_alignments_df(r: DataFrame, blocks: DataFrame, contigs: DataFrame, max_insert: int | None = None) -> DataFrame:
     """Placements of every mate, paired and rescued; placements are computed once."""
-    hits = cut_lineage(align.align_reads_gapped(r, blocks, contigs))
+    hits = cut_lineage(align.align_reads_gapped(r, blocks, contigs, index=seeds(blocks)))
     return pairing.pair_alignments(hits, r, blocks, contigs, max_insert)
 
 
