@@ -9,12 +9,13 @@ adds. When no border phrase is frequent, no frequent phrase can be missing.
 Which phrases are taken up is kept in a table of bits of one size, whatever the corpus
 has, and sent to all tasks. Phrases that share a bit by chance are counted needlessly
 and do no harm: what counts in the end is each phrase's exact number. Border phrases
-travel as hashes, and phrases only as text once they are taken up.
+travel as hashes, and phrases as text only once they are taken up.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 from pyspark.sql import DataFrame, Window
@@ -88,16 +89,15 @@ def frequent_phrases(docs: DataFrame, min_count: int, max_words: int, text_col:
     ranges = (texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // RANGE_BYTES + 1
     # What the sample proposes needs only its part of the count; phrases that fall short there are found in the border.
     in_sample = texts.where(F.pmod(F.xxhash64("text"), F.lit(SAMPLE)) == 0)
-    _, proposed = _counted(in_sample, max_words, None, None, max(2, min_count // SAMPLE), ranges)
-    before, known = None, _bits(proposed)
+    before, known = None, _bits(_counted(in_sample, max_words, None, None, max(2, min_count // SAMPLE), ranges))
     found = words = None
     while True:
-        counted, border = _counted(texts, max_words, before, known, min_count, ranges)
+        counted = stored(_counted(texts, max_words, before, known, min_count, ranges))
         if words is None:
-            words = stored(counted.where("size = 0").select("lang", "n"))
-        taken = stored(counted.where("size > 0").select("lang", "phrase", "n"))
+            words = counted.where("phrase = ''").select("lang", "n")
+        taken = counted.where("phrase != ''").select("lang", "phrase", "n")
         found = taken if found is None else found.unionByName(taken)
-        missed = _bits(border)
+        missed = _bits(counted.where("hash is not null"))
         if not missed.any():
             return found, words
         before, known = known, known | missed
@@ -115,17 +115,17 @@ def _bits(phrases: DataFrame) -> np.ndarray:
     return out
 
 
-def _counted(texts: DataFrame, max_words: int, before: np.ndarray | None, known: np.ndarray | None, min_count: int, ranges: int) -> tuple[DataFrame, DataFrame]:
-    """Phrases that occur ``min_count`` times: ``(lang, size, phrase, n)`` of those taken up, ``(hash)`` of the border's.
+def _counted(texts: DataFrame, max_words: int, before: np.ndarray | None, known: np.ndarray | None, min_count: int, ranges: int) -> DataFrame:
+    """Phrases that occur ``min_count`` times: ``lang``, ``phrase`` and ``n`` of those taken up, ``hash`` alone of the border's.
 
     With ``known``, a phrase is counted if its two parts of one word less are known: under
     its text if it is known itself, else in the border. What was counted so with ``before``
-    is left out. Without ``known`` all phrases are in the border. In the first pass a row
-    of ``size`` 0 has the number of all words.
+    is left out. Without ``known`` all phrases are in the border. In the first pass an
+    empty phrase has the number of all words.
 
-    Most phrases of the border are seen once or twice, so they travel packed, by ranges of
-    their hashes: 32 bits of the hash and a number. Two phrases that share both range and
-    bits may be taken up needlessly.
+    Phrases travel packed, by ranges of their hashes. Most of the border are seen once or
+    twice, so they are sent as 32 bits of the hash and a number. Two that share both range
+    and bits may be taken up needlessly. The others are sent as compressed text.
     """
     tables = texts.sparkSession.sparkContext.broadcast((before, known))
     # No part's number has to pass the least count.
@@ -134,47 +134,76 @@ def _counted(texts: DataFrame, max_words: int, before: np.ndarray | None, known:
     def count(batches: Iterator) -> Iterator:
         import pyarrow as pa
 
-        names, types = ["lang", "size", "phrase", "n", "range", "packed"], [pa.string(), pa.int32(), pa.string(), pa.int64(), pa.int64(), pa.binary()]
         for part in (p for batch in batches for p in parts_by_size(batch, 1, PART_BYTES)):
             languages = part.column(0).dictionary_encode()
             for i, lang in enumerate(languages.dictionary.to_pylist()):
                 rows = part.column(1).take(pa.array(np.flatnonzero(languages.indices.to_numpy() == i)))
-                for size, hashes, phrases, n in phrase_counts(rows.cast(pa.binary()).to_pylist(), lang, max_words, *tables.value):
+                for hashes, phrases, n in phrase_counts(rows.cast(pa.binary()).to_pylist(), lang, max_words, *tables.value):
+                    place = (hashes >> np.uint64(32)) % np.uint64(ranges)
+                    order = np.argsort(place, kind="stable")
+                    present, first = np.unique(place[order], return_index=True)
                     if phrases is None:
-                        columns = [None, None, None, None, *packed_ranges(hashes, n)]
+                        numbers = np.empty(len(n), packed_phrase)
+                        numbers["hash"], numbers["n"] = hashes[order].astype(np.uint32), np.minimum(n[order], min_count)
                     else:
-                        columns = [[lang] * len(n), np.full(len(n), size), phrases, n, None, None]
-                    rows_out = len(columns[4] if phrases is None else n)
-                    yield pa.RecordBatch.from_arrays([pa.nulls(rows_out, t) if c is None else pa.array(c, t) for c, t in zip(columns, types, strict=True)], names=names)
-
-    def packed_ranges(hashes: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, list[bytes]]:
-        place = (hashes >> np.uint64(32)) % np.uint64(ranges)
-        order = np.argsort(place, kind="stable")
-        out = np.empty(len(n), packed_phrase)
-        out["hash"], out["n"] = hashes[order].astype(np.uint32), np.minimum(n[order], min_count)
-        present, first = np.unique(place[order], return_index=True)
-        raw, edges = out.tobytes(), [*(first * packed_phrase.itemsize).tolist(), len(out) * packed_phrase.itemsize]
-        return present.astype(np.int64), [raw[a:b] for a, b in zip(edges, edges[1:], strict=False)]
+                        numbers, phrases = n[order].astype("<i8"), [phrases[at] for at in order.tolist()]
+                    edges = list(pairwise([*first.tolist(), len(n)]))
+                    columns = {
+                        "range": pa.array(present.astype(np.int64)),
+                        "lang": pa.array([lang] * len(edges), pa.string()),
+                        "phrases": pa.array([phrases and _packed_lines(phrases[a:b]) for a, b in edges], pa.binary()),
+                        "numbers": pa.array([numbers[a:b].tobytes() for a, b in edges], pa.binary()),
+                    }
+                    yield pa.RecordBatch.from_pydict(columns)
 
     def frequent(rows):
         import pyarrow as pa
+        import pyarrow.compute as pc
+
+        border = np.frombuffer(b"".join(rows.filter(pc.is_null(rows["phrases"]))["numbers"].to_pylist()), packed_phrase)
+        hashes, at = np.unique(border["hash"], return_inverse=True)
+        hashes = hashes[np.bincount(at, border["n"], len(hashes)) >= min_count].astype(np.int64)
+
+        rows = rows.filter(pc.is_valid(rows["phrases"]))
+        numbers = [np.frombuffer(n, "<i8") for n in rows["numbers"].to_pylist()]
+        languages = rows["lang"].combine_chunks().take(pa.array(np.repeat(np.arange(len(numbers)), [len(n) for n in numbers])))
+        lines = b"".join(map(_unpacked_lines, rows["phrases"].to_pylist()))
+        edges = np.append(0, np.flatnonzero(np.frombuffer(lines, np.uint8) == ord("\n")) + 1)
+        phrases = pa.Array.from_buffers(pa.large_string(), len(edges) - 1, [None, pa.py_buffer(edges), pa.py_buffer(lines)])
+        taken = pa.table({"lang": languages, "phrase": phrases, "n": np.concatenate([np.zeros(0, np.int64), *numbers])})
+        taken = taken.group_by(["lang", "phrase"], use_threads=False).aggregate([("n", "sum")])
+        taken = taken.filter(pc.or_(pc.greater_equal(taken["n_sum"], min_count), pc.equal(taken["phrase"], "\n")))
+        return pa.table(
+            {
+                "lang": pa.chunked_array([*taken["lang"].chunks, pa.nulls(len(hashes), pa.string())]),
+                "phrase": pa.chunked_array([*pc.utf8_rtrim(taken["phrase"], "\n").cast(pa.string()).chunks, pa.nulls(len(hashes), pa.string())]),
+                "n": pa.chunked_array([*taken["n_sum"].chunks, pa.nulls(len(hashes), pa.int64())]),
+                "hash": pa.chunked_array([pa.nulls(len(taken), pa.int64()), pa.array(hashes)]),
+            }
+        )
+
+    rows = texts.mapInArrow(count, "range long, lang string, phrases binary, numbers binary")
+    return rows.groupBy("range").applyInArrow(frequent, "lang string, phrase string, n long, hash long")
+
+
+def _packed_lines(phrases: list[bytes]) -> bytes:
+    """The phrases, each with a line end behind it, compressed; their length comes first."""
+    import pyarrow as pa
+
+    lines = b"\n".join(phrases) + b"\n"
+    return len(lines).to_bytes(8, "little") + pa.compress(lines, "zstd", asbytes=True)
 
-        phrases = np.frombuffer(b"".join(rows.column("packed").to_pylist()), packed_phrase)
-        phrases = phrases[np.argsort(phrases["hash"])]
-        hashes, first = np.unique(phrases["hash"], return_index=True)
-        often = np.add.reduceat(phrases["n"].astype(np.int64), first) >= min_count
-        return pa.table({"hash": hashes[often].astype(np.int64)})
 
-    rows = stored(texts.mapInArrow(count, "lang string, size int, phrase string, n long, range long, packed binary"))
-    summed = rows.where("packed is null").groupBy("lang", "size", "phrase").agg(F.sum("n").alias("n"))
-    border = rows.where("packed is not null").select("range", "packed").groupBy("range").applyInArrow(frequent, "hash long")
-    return summed.where((F.col("n") >= min_count) | (F.col("size") == 0)), border
+def _unpacked_lines(packed: bytes) -> bytes:
+    import pyarrow as pa
+
+    return pa.decompress(packed[8:], int.from_bytes(packed[:8], "little"), "zstd", asbytes=True)
 
 
 def phrase_counts(
     texts: list[bytes], lang: str, max_words: int, before: np.ndarray | None, known: np.ndarray | None
-) -> Iterator[tuple[int, np.ndarray, list[str | None] | None, np.ndarray]]:
-    """Size, hashes, texts (no list for the border) and numbers of the phrases in texts of one language, by :func:`_counted`'s rule."""
+) -> Iterator[tuple[np.ndarray, list[bytes] | None, np.ndarray]]:
+    """Hashes, texts (no list for the border) and numbers of the phrases in texts of one language, by :func:`_counted`'s rule."""
     import pyarrow as pa
     import xxhash
 
@@ -188,7 +217,7 @@ def phrase_counts(
     seed = xxhash.xxh32_intdigest(lang)  # phrases of different languages have different hashes
     word = np.array([xxhash.xxh64_intdigest(w, seed) for w in different], np.uint64)[codes]
     if before is None and known is not None:
-        yield 0, np.zeros(1, np.uint64), [None], np.array([words.sum()])
+        yield np.array([seed << 32], np.uint64), [b""], np.array([words.sum()])
 
     def taken_up(table: np.ndarray | None, eligible: np.ndarray) -> np.ndarray:
         out = np.zeros(len(eligible), bool)
@@ -212,9 +241,9 @@ def phrase_counts(
                 # Any place of a phrase gives its text.
                 place = np.zeros(len(n), np.int64)
                 place[np.searchsorted(distinct, found)] = np.flatnonzero(chosen)
-                phrases = [b" ".join([different[c] for c in row]).decode() for row in codes[place[:, None] + np.arange(size)].tolist()]
+                phrases = [b" ".join([different[c] for c in row]) for row in codes[place[:, None] + np.arange(size)].tolist()]
             if len(n):
-                yield size, distinct, phrases, n
+                yield distinct, phrases, n
         parts_known, parts_before = now[:-1] & now[1:], then[:-1] & then[1:]
         mixed = (hashes[:-1] ^ hashes[:-1] >> np.uint64(29)) * FACTOR + word[size:] * MIX
         hashes = mixed ^ mixed >> np.uint64(32)
