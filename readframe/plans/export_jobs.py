@@ -51,7 +51,8 @@ def write_alignments_df(spark: SparkSession, aln: DataFrame, run: str, root: str
     )
     left_out = rows.where(F.col("chrom_group").isNull()).groupBy("contig").agg(F.count("*").alias("rows")).withColumn("run", F.lit(run))
     store.keep_beside(left_out, store_root(spark), "ungrouped_alignments")
-    store.write_run(rows.where(F.col("chrom_group").isNotNull()), root, run, ("contig", "pos", "qname", "flag"))
+    version = store.write_run(rows.where(F.col("chrom_group").isNotNull()), root, run, ("contig", "pos", "qname", "flag"))
+    store.note_ranges(spark, version)
     return read_alignments_df(spark, root)
 
 
@@ -71,6 +72,13 @@ def read_alignments(spark: SparkSession, root: str, run: str = DEFAULT_RUN, grou
     return read_alignments_df(spark, store_dir, [run], list(groups))
 
 
+def read_stored_region(spark: SparkSession, root: str, run: str = DEFAULT_RUN, contig: str = "chr1", start: int = 10000, end: int | None = 20000) -> DataFrame:
+    """Write this folder's alignments for ``run``, then read a range of the genome back from the files that hold it."""
+    store_dir = f"{store_root(spark)}/alignments"
+    write_alignments_df(spark, alignments(spark, root), run, store_dir)
+    return store.read_range(spark, store_dir, STORED_ALIGNMENT_SCHEMA, run, contig, start, end).select(*STORED_COLUMNS)
+
+
 # --- FASTQ text ------------------------------------------------------------
 
 def alignments_to_fastq(spark: SparkSession, root: str) -> DataFrame:

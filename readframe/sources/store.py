@@ -67,6 +67,13 @@ def write_run(
     return path
 
 
+def note_ranges(spark: SparkSession, path: str, partition_col: str = "chrom_group") -> None:
+    """Keep with a version which stretch of which contig each of its files holds, for :func:`read_range`."""
+    rows = spark.read.parquet(path).groupBy(partition_col, F.col("_metadata.file_name").alias("file"), "contig")
+    # Spark takes folders that begin with an underscore for no part of the data.
+    rows.agg(F.min("pos").alias("start"), F.max("ref_end").alias("end")).write.parquet(f"{path}/_ranges")
+
+
 def keep_beside(df: DataFrame, root: str, name: str) -> DataFrame:
     """Store what a job sets aside or reports beside its result; gives it read back.
 
@@ -123,3 +130,25 @@ def read_runs(
         df = spark.read.schema(full_schema).option("basePath", vdir).parquet(*paths)
         out = out.unionByName(df.withColumn("run", F.lit(run)))
     return out
+
+
+def read_range(
+    spark: SparkSession, root: str, schema: str, run: str, contig: str, start: int, end: int | None = None, partition_col: str = "chrom_group"
+) -> DataFrame:
+    """A run's rows that overlap ``contig:start-end`` (closed; no end: to the contig's end).
+
+    Only files that hold such rows are opened, as :func:`note_ranges` tells, and of
+    those only the row groups in question. A version without its notes is searched
+    as a whole.
+    """
+    full_schema = f"{schema}, {partition_col} string"
+    overlaps = (F.col("contig") == contig) & ((F.col("pos") <= end) if end is not None else F.col("pos").isNotNull()) & (F.col("ref_end") >= start)
+    version = committed_runs(spark, root).get(run)
+    paths = [version] if version else []
+    if version and exists(spark, f"{version}/_ranges/_SUCCESS"):
+        held = spark.read.parquet(f"{version}/_ranges").withColumnsRenamed({"start": "pos", "end": "ref_end"}).where(overlaps)
+        paths = [f"{version}/{partition_col}={r[0]}/{r[1]}" for r in held.select(partition_col, "file").collect()]
+    if not paths:
+        return spark.createDataFrame([], full_schema).withColumn("run", F.lit(run))
+    rows = spark.read.schema(full_schema).option("basePath", version).parquet(*paths)
+    return rows.where(overlaps).withColumn("run", F.lit(run))
