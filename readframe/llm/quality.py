@@ -3,8 +3,9 @@
 Simple heuristics vote on each text: good, bad, or no opinion. They overlap and err,
 so expectation-maximisation estimates from their agreements over all documents how
 far each can be trusted, and with that how likely a text with given votes is good.
-These posteriors then serve as labels: a linear scorer over hashed word shapes learns
-them from a bounded sample and judges every text, also where the votes are unclear.
+These posteriors then serve as labels: a linear scorer over hashed words and word shapes
+learns them from a bounded sample and judges every text. The heuristics see shapes alone,
+so the words tell it something new where the votes are unclear.
 """
 
 from __future__ import annotations
@@ -21,7 +22,8 @@ from pyspark.sql.types import BooleanType, DoubleType, StructField, StructType
 
 # The scorer learns from about this many documents, picked by hash.
 FIT_ROWS = 8192
-BUCKETS = 1 << 16
+# Hash buckets of word shapes, and behind them those of words.
+BUCKETS, WORD_BUCKETS = 1 << 16, 1 << 18
 THRESHOLD = 0.5
 # Number of different words that shapes are remembered of in a task.
 REMEMBERED = 1 << 17
@@ -65,8 +67,8 @@ def score_quality(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
 
         shapes = WordShapes()
         for batch in batches:
-            shares = [shapes.shares(t or "") for t in batch.column(at).to_pylist()]
-            quality = np.array([probability(s, weights) if s else 0.0 for s in shares])
+            described = (shapes.described(t or "") for t in batch.column(at).to_pylist())
+            quality = np.array([probability(hashed(s, words), weights) if s else 0.0 for s, words in described])
             new = [pa.array(quality), pa.array(quality >= THRESHOLD)]
             yield pa.RecordBatch.from_arrays([*batch.columns, *new], names=[*columns, "quality", "keep"])
 
@@ -74,28 +76,31 @@ def score_quality(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
 
 
 def _fitted(texts: DataFrame, good: dict[str, float], fit_rows: int) -> dict[int, float]:
-    """The scorer's weights, learned from a sample that depends on ids and texts alone."""
+    """The scorer's weights, learned from a sample that depends on ids and texts alone; repeated rows are one."""
 
     def described(batches: Iterator) -> Iterator:
         import pyarrow as pa
 
         shapes = WordShapes()
         for batch in batches:
-            shares = [s for t in batch.column(0).to_pylist() if (s := shapes.shares(t))]
-            x = [hashed(s) for s in shares]
+            keys, texts = (column.to_pylist() for column in batch.columns)
+            rows = [(key, s, hashed(s, words)) for key, (s, words) in zip(keys, map(shapes.described, texts), strict=True) if s]
             yield pa.RecordBatch.from_pydict(
                 {
-                    "buckets": pa.array([list(h) for h in x], pa.list_(pa.int32())),
-                    "shares": pa.array([list(h.values()) for h in x], pa.list_(pa.float64())),
-                    "good": pa.array([good[votes(s)] for s in shares], pa.float64()),
+                    "key": pa.array([key for key, _, _ in rows], pa.int64()),
+                    "buckets": pa.array([list(x) for _, _, x in rows], pa.list_(pa.int32())),
+                    "shares": pa.array([list(x.values()) for _, _, x in rows], pa.list_(pa.float64())),
+                    "good": pa.array([good[votes(s)] for _, s, _ in rows], pa.float64()),
                 }
             )
 
     rows = max(texts.count(), 1)
-    picked = F.pmod(F.xxhash64("id", "text"), F.lit(1 << 30)) < int(min(1.0, fit_rows / rows) * (1 << 30))
-    sample = texts.where(picked).select("text").mapInArrow(described, "buckets array<int>, shares array<double>, good double")
-    sample = sorted(sample.collect())  # the same weights in whatever order rows arrive
-    return fit([dict(zip(row.buckets, row.shares, strict=True)) for row in sample], np.array([row.good for row in sample]))
+    key = F.xxhash64("id", "text")
+    picked = texts.where(F.pmod(key, F.lit(1 << 30)) < int(min(1.0, fit_rows / rows) * (1 << 30)))
+    sample = picked.select(key.alias("key"), "text").dropDuplicates(["key"]).mapInArrow(described, "key long, buckets array<int>, shares array<double>, good double")
+    sample = sample.toArrow().sort_by("key").combine_chunks()  # the same weights in whatever order rows arrive
+    buckets, shares = (sample[c].combine_chunks() for c in ("buckets", "shares"))
+    return fit(buckets.value_lengths().to_numpy(), buckets.flatten().to_numpy(), shares.flatten().to_numpy(), sample["good"].to_numpy())
 
 
 class WordShapes:
@@ -106,15 +111,31 @@ class WordShapes:
 
     def shares(self, text: str) -> dict[str, float]:
         """Shares by shape, and of doubled signs (2) and of words that repeat the last one (=) or one of the last eight (~)."""
+        return self._shares(text, words := text.split(), Counter(words))
+
+    def described(self, text: str) -> tuple[dict[str, float], dict[int, float]]:
+        """:meth:`shares`, and the words' own shares by hash bucket, whatever their case and signs."""
         words = text.split()
+        seen = Counter(words)
+        by_bucket: dict[int, float] = {}
+        for word, n in seen.items():
+            plain = word if word.isalnum() else "".join(filter(str.isalnum, word))
+            bucket = BUCKETS + crc32(plain.lower().encode()) % WORD_BUCKETS
+            by_bucket[bucket] = by_bucket.get(bucket, 0) + n / len(words)
+        return self._shares(text, words, seen), by_bucket
+
+    def _shares(self, text: str, words: list[str], seen: Counter) -> dict[str, float]:
         if not words:
             return {}
         known = self._known
         if len(known) > REMEMBERED:
             known.clear()
-        for word in {w for w in set(words) if w not in known}:
-            known[word] = "".join(dict.fromkeys(map(_kind, word)))
-        counts = Counter(map(known.__getitem__, words))
+        counts: dict[str, int] = {}
+        for word, n in seen.items():
+            shape = known.get(word)
+            if shape is None:
+                shape = known[word] = "".join(dict.fromkeys(map(_kind, word)))
+            counts[shape] = counts.get(shape, 0) + n
         numbers = np.fromiter(map(hash, words), np.int64, len(words))
         same = np.zeros(len(words), bool)
         for back in range(1, 9):
@@ -176,9 +197,9 @@ def good_by_votes(counts: dict[str, int], rounds: int = 100) -> dict[str, float]
     return dict(zip(patterns, posterior.tolist(), strict=True))
 
 
-def hashed(shares: dict[str, float]) -> dict[int, float]:
-    """Shares added up by hash bucket; bucket 0 is always 1."""
-    x = {0: 1.0}
+def hashed(shares: dict[str, float], words: dict[int, float]) -> dict[int, float]:
+    """Shares of shapes added up by hash bucket, and those of words; bucket 0 is always 1."""
+    x = {0: 1.0, **words}
     for shape, share in shares.items():
         if share:
             bucket = 1 + crc32(shape.encode()) % (BUCKETS - 1)
@@ -186,29 +207,29 @@ def hashed(shares: dict[str, float]) -> dict[int, float]:
     return x
 
 
-def probability(shares: dict[str, float], weights: dict[int, float]) -> float:
-    """That a text with these shares is good; buckets without a weight say nothing."""
-    return float(_sigmoid(sum(weights.get(bucket, 0.0) * share for bucket, share in hashed(shares).items())))
+def probability(x: dict[int, float], weights: dict[int, float]) -> float:
+    """That a text with these shares by bucket is good; buckets without a weight say nothing."""
+    return float(_sigmoid(sum(weights.get(bucket, 0.0) * share for bucket, share in x.items())))
 
 
-def fit(rows: list[dict[int, float]], good: np.ndarray, penalty: float = 0.01, rounds: int = 25) -> dict[int, float]:
+def fit(sizes: np.ndarray, buckets: np.ndarray, share: np.ndarray, good: np.ndarray, penalty: float = 0.01, rounds: int = 25) -> dict[int, float]:
     """Weights by bucket of a logistic regression on probabilities, by Newton's method.
 
+    Row after row, ``sizes`` tells how many of ``buckets`` and ``share`` are its own.
     Each step is solved by conjugate gradients. They only take products with the
     rows' shares, so memory follows the number of shares, not that of buckets.
     """
-    row = np.repeat(np.arange(len(rows)), [len(r) for r in rows])
-    buckets, column = np.unique(np.array([b for r in rows for b in r], np.int64), return_inverse=True)
-    share = np.array([x for r in rows for x in r.values()], float)
+    row = np.repeat(np.arange(len(sizes)), sizes)
+    buckets, column = np.unique(buckets, return_inverse=True)
 
     def by_row(v: np.ndarray) -> np.ndarray:
-        return np.bincount(row, share * v[column], len(rows))
+        return np.bincount(row, share * v[column], len(sizes))
 
     def by_bucket(v: np.ndarray) -> np.ndarray:
         return np.bincount(column, share * v[row], len(buckets))
 
     weights = np.zeros(len(buckets))
-    for _ in range(rounds if rows else 0):
+    for _ in range(rounds if len(sizes) else 0):
         p = _sigmoid(by_row(weights))
         curve = p * (1 - p)
         diagonal = np.bincount(column, share**2 * curve[row], len(buckets)) + penalty
@@ -223,7 +244,7 @@ def _solved(product: Callable[[np.ndarray], np.ndarray], diagonal: np.ndarray, r
     """The vector whose ``product`` is ``right``, by conjugate gradients scaled by the diagonal."""
     x, rest = np.zeros(len(right)), right.copy()
     way = scaled = rest / diagonal
-    size, enough = rest @ scaled, 1e-12 * (rest @ scaled)
+    size, enough = rest @ scaled, 1e-6 * (rest @ scaled)
     for _ in range(steps):
         if size <= enough:
             break
