@@ -1,14 +1,20 @@
 """Reads taken apart into bases: rows of every kind of CIGAR, and no join of single bases."""
 
-from readframe.operators.bases import base_covariates, explode_bases
+from readframe.operators.bases import base_covariates, explode_bases, without_known_sites
+from readframe.operators.recalibrate import count_covariates
 
 SCHEMA = "sample string, read_group string, qname string, flag int, mapq int, contig string, pos long, cigar string, seq string, qual string"
+GENOME = "ACGTACGTAC"
 
 
 def _reads(spark, *rows):
     return spark.createDataFrame([("s", "g", f"r{i}", flag, 60, "c", pos, cigar, seq, qual) for i, (flag, pos, cigar, seq, qual) in enumerate(rows)], SCHEMA)
 
 
+def _blocks(spark):
+    return spark.createDataFrame([("c", 1, GENOME)], "contig string, start long, seq string")
+
+
 def test_every_operation_gives_its_rows(spark):
     reads = _reads(spark, (0, 1, "1S2M1I1=2D1X", "TACGGA", "!#%')"))
     rows = explode_bases(reads, keep=["qname"]).orderBy("read_offset", "op").collect()
@@ -22,3 +28,12 @@ def test_covariates_follow_the_strand(spark):
     reads = _reads(spark, (0, 1, "3M", "ACN", "III"), (16, 1, "3M", "ACG", "III"))
     rows = base_covariates(reads).orderBy("qname", "pos").select("position", "dinuc").collect()
     assert [tuple(r) for r in rows] == [(0, "NN"), (1, "AC"), (2, "CN"), (2, "GT"), (1, "CG"), (0, "NN")]
+
+
+def test_known_sites_are_hidden_in_the_genome(spark):
+    known = spark.createDataFrame([("c", 2, "CG"), ("c", 10, "CAA"), ("d", 1, "A")], "contig string, pos long, ref string")
+    assert [r.seq for r in without_known_sites(_blocks(spark), known).collect()] == ["ANNTACGTAN"]
+    counts = count_covariates(_reads(spark, (0, 1, "4M", "ACGA", "IIII")), _blocks(spark), known)
+    assert sorted((r.position, r.observations, r.mismatches) for r in counts.collect()) == [(0, 1, 0), (3, 1, 1)]
+    plan = counts._jdf.queryExecution().optimizedPlan().toString()
+    assert "LeftAnti" not in plan
