@@ -1,6 +1,6 @@
 """Reads taken apart into bases: rows of every kind of CIGAR, and no join of single bases."""
 
-from readframe.operators.bases import base_covariates, explode_bases, without_known_sites
+from readframe.operators.bases import attach_reference, base_covariates, explode_bases, without_known_sites
 from readframe.operators.recalibrate import count_covariates
 
 SCHEMA = "sample string, read_group string, qname string, flag int, mapq int, contig string, pos long, cigar string, seq string, qual string"
@@ -30,6 +30,13 @@ def test_covariates_follow_the_strand(spark):
     assert [tuple(r) for r in rows] == [(0, "NN"), (1, "AC"), (2, "CN"), (2, "GT"), (1, "CG"), (0, "NN")]
 
 
+def test_reads_rather_than_bases_meet_the_genome(spark):
+    with_ref = attach_reference(_reads(spark, (0, 8, "2M1D2M", "TATT", "IIII")), _blocks(spark))
+    assert sorted((r.pos, r.op, r.ref) for r in with_ref.collect() if r.ref) == [(8, "M", "T"), (9, "M", "A"), (10, "D", "C")]
+    plan = with_ref._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("Generate inline") < plan.index("Join")
+
+
 def test_known_sites_are_hidden_in_the_genome(spark):
     known = spark.createDataFrame([("c", 2, "CG"), ("c", 10, "CAA"), ("d", 1, "A")], "contig string, pos long, ref string")
     assert [r.seq for r in without_known_sites(_blocks(spark), known).collect()] == ["ANNTACGTAN"]
