@@ -16,8 +16,10 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from itertools import pairwise
+from urllib.parse import quote, unquote
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -26,8 +28,11 @@ from readframe.workspace import stored
 
 MIN_COUNT, MAX_WORDS, TOP = 30, 4, 2000
 SAMPLE = 8
-# Text to a range of hashes, whose border phrases one task adds up.
-RANGE_BYTES = 4 << 20
+# Phrases are added up by ranges of their hashes. Each part of the texts has a row for every range, so there are as many
+# ranges for any corpus. Where they would have more text than this, each is divided into as many again.
+RANGES, RANGE_BYTES = 64, 16 << 20
+# Border phrases that are divided at once.
+DIVIDED_BYTES = 32 << 20
 # Text that a task counts at once.
 PART_BYTES = 8 << 20
 # 8 MB of bits.
@@ -35,6 +40,8 @@ BITS = 1 << 26
 # Lower case for A-Z, a line end for marks that end a piece, a blank for a tab.
 PIECE_ENDS = b".,;:!?\n\x0b\x0c\r"
 _PLAIN = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ\t" + PIECE_ENDS, b"abcdefghijklmnopqrstuvwxyz " + b"\n" * len(PIECE_ENDS))
+PACKED = "range long, border binary, phrases binary, numbers binary"
+TAKEN_ENTRY = np.dtype([("hash", "<u4"), ("n", "<u4")])
 FACTOR, MIX = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xD6E8FEB86659FD93)
 
 
@@ -86,13 +93,15 @@ def collocations(
 def frequent_phrases(docs: DataFrame, min_count: int, max_words: int, text_col: str = "text", group_col: str = "lang") -> tuple[DataFrame, DataFrame]:
     """``(lang, phrase, n)`` of all phrases of up to ``max_words`` words that occur ``min_count`` times, and ``(lang, n)``, all words."""
     texts = docs.select(F.coalesce(F.col(group_col).cast("string"), F.lit("und")).alias("lang"), F.col(text_col).cast("string").alias("text")).where("text != ''")
-    ranges = (texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // RANGE_BYTES + 1
+    size, divisions = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0, 0
+    while size > RANGE_BYTES * RANGES ** (divisions + 1):
+        divisions += 1
     # What the sample proposes needs only its part of the count; phrases that fall short there are found in the border.
     in_sample = texts.where(F.pmod(F.xxhash64("text"), F.lit(SAMPLE)) == 0)
-    before, known = None, _bits(_counted(in_sample, max_words, None, None, max(2, min_count // SAMPLE), ranges))
+    before, known = None, _bits(_counted(in_sample, max_words, None, None, max(2, min_count // SAMPLE), divisions))
     found = words = None
     while True:
-        counted = stored(_counted(texts, max_words, before, known, min_count, ranges))
+        counted = stored(_counted(texts, max_words, before, known, min_count, divisions))
         if words is None:
             words = counted.where("phrase = ''").select("lang", "n")
         taken = counted.where("phrase != ''").select("lang", "phrase", "n")
@@ -115,96 +124,129 @@ def _bits(phrases: DataFrame) -> np.ndarray:
     return out
 
 
-def _counted(texts: DataFrame, max_words: int, before: np.ndarray | None, known: np.ndarray | None, min_count: int, ranges: int) -> DataFrame:
+def _counted(texts: DataFrame, max_words: int, before: np.ndarray | None, known: np.ndarray | None, min_count: int, divisions: int) -> DataFrame:
     """Phrases that occur ``min_count`` times: ``lang``, ``phrase`` and ``n`` of those taken up, ``hash`` alone of the border's.
 
     With ``known``, a phrase is counted if its two parts of one word less are known: under
     its text if it is known itself, else in the border. What was counted so with ``before``
     is left out. Without ``known`` all phrases are in the border. In the first pass an
     empty phrase has the number of all words.
-
-    Phrases travel packed, by ranges of their hashes. Most of the border are seen once or
-    twice, so they are sent as 32 bits of the hash and a number. Two that share both range
-    and bits may be taken up needlessly. The others are sent as compressed text.
     """
-    tables = texts.sparkSession.sparkContext.broadcast((before, known))
-    # No part's number has to pass the least count.
-    packed_phrase = np.dtype([("hash", "<u4"), ("n", "u1" if min_count < 256 else "<u4")])
-
-    def count(batches: Iterator) -> Iterator:
-        import pyarrow as pa
-
-        for part in (p for batch in batches for p in parts_by_size(batch, 1, PART_BYTES)):
-            languages = part.column(0).dictionary_encode()
-            for i, lang in enumerate(languages.dictionary.to_pylist()):
-                rows = part.column(1).take(pa.array(np.flatnonzero(languages.indices.to_numpy() == i)))
-                for hashes, phrases, n in phrase_counts(rows.cast(pa.binary()).to_pylist(), lang, max_words, *tables.value):
-                    place = (hashes >> np.uint64(32)) % np.uint64(ranges)
-                    order = np.argsort(place, kind="stable")
-                    present, first = np.unique(place[order], return_index=True)
-                    if phrases is None:
-                        numbers = np.empty(len(n), packed_phrase)
-                        numbers["hash"], numbers["n"] = hashes[order].astype(np.uint32), np.minimum(n[order], min_count)
-                    else:
-                        numbers, phrases = n[order].astype("<i8"), [phrases[at] for at in order.tolist()]
-                    edges = list(pairwise([*first.tolist(), len(n)]))
-                    columns = {
-                        "range": pa.array(present.astype(np.int64)),
-                        "lang": pa.array([lang] * len(edges), pa.string()),
-                        "phrases": pa.array([phrases and _packed_lines(phrases[a:b]) for a, b in edges], pa.binary()),
-                        "numbers": pa.array([numbers[a:b].tobytes() for a, b in edges], pa.binary()),
-                    }
-                    yield pa.RecordBatch.from_pydict(columns)
+    border_entry = _border_entry(min_count)
 
     def frequent(rows):
-        import pyarrow as pa
         import pyarrow.compute as pc
 
-        border = np.frombuffer(b"".join(rows.filter(pc.is_null(rows["phrases"]))["numbers"].to_pylist()), packed_phrase)
+        border = np.frombuffer(b"".join(rows["border"].to_pylist()), border_entry)
         hashes, at = np.unique(border["hash"], return_inverse=True)
         hashes = hashes[np.bincount(at, border["n"], len(hashes)) >= min_count].astype(np.int64)
 
-        rows = rows.filter(pc.is_valid(rows["phrases"]))
-        numbers = [np.frombuffer(n, "<i8") for n in rows["numbers"].to_pylist()]
-        languages = rows["lang"].combine_chunks().take(pa.array(np.repeat(np.arange(len(numbers)), [len(n) for n in numbers])))
-        lines = b"".join(map(_unpacked_lines, rows["phrases"].to_pylist()))
+        numbers = np.frombuffer(b"".join(rows["numbers"].to_pylist()), TAKEN_ENTRY)["n"].astype(np.int64)
+        lines = b"".join(map(_unpacked, rows["phrases"].to_pylist()))
         edges = np.append(0, np.flatnonzero(np.frombuffer(lines, np.uint8) == ord("\n")) + 1)
         phrases = pa.Array.from_buffers(pa.large_string(), len(edges) - 1, [None, pa.py_buffer(edges), pa.py_buffer(lines)])
-        taken = pa.table({"lang": languages, "phrase": phrases, "n": np.concatenate([np.zeros(0, np.int64), *numbers])})
-        taken = taken.group_by(["lang", "phrase"], use_threads=False).aggregate([("n", "sum")])
-        taken = taken.filter(pc.or_(pc.greater_equal(taken["n_sum"], min_count), pc.equal(taken["phrase"], "\n")))
+        taken = pa.table({"line": phrases, "n": numbers}).group_by("line", use_threads=False).aggregate([("n", "sum")])
+        taken = taken.filter(pc.or_(pc.greater_equal(taken["n_sum"], min_count), pc.starts_with(taken["line"], "\t")))
+        parts = [line[:-1].split("\t") for line in taken["line"].to_pylist()]
         return pa.table(
             {
-                "lang": pa.chunked_array([*taken["lang"].chunks, pa.nulls(len(hashes), pa.string())]),
-                "phrase": pa.chunked_array([*pc.utf8_rtrim(taken["phrase"], "\n").cast(pa.string()).chunks, pa.nulls(len(hashes), pa.string())]),
+                "lang": pa.array([unquote(lang) for _, lang in parts] + [None] * len(hashes), pa.string()),
+                "phrase": pa.array([phrase for phrase, _ in parts] + [None] * len(hashes), pa.string()),
                 "n": pa.chunked_array([*taken["n_sum"].chunks, pa.nulls(len(hashes), pa.int64())]),
                 "hash": pa.chunked_array([pa.nulls(len(taken), pa.int64()), pa.array(hashes)]),
             }
         )
 
-    rows = texts.mapInArrow(count, "range long, lang string, phrases binary, numbers binary")
+    rows = _packed_counts(texts, max_words, before, known, min_count)
+    for division in range(divisions):
+        rows = _divided(rows, division, border_entry)
     return rows.groupBy("range").applyInArrow(frequent, "lang string, phrase string, n long, hash long")
 
 
-def _packed_lines(phrases: list[bytes]) -> bytes:
-    """The phrases, each with a line end behind it, compressed; their length comes first."""
-    import pyarrow as pa
+def _border_entry(min_count: int) -> np.dtype:
+    # No part's number has to pass the least count.
+    return np.dtype([("hash", "<u4"), ("n", "u1" if min_count < 256 else "<u4")])
+
+
+def _packed_counts(texts: DataFrame, max_words: int, before: np.ndarray | None, known: np.ndarray | None, min_count: int) -> DataFrame:
+    """What each part of the texts counts, by :func:`_counted`'s rule, packed in a row for each range of hashes.
+
+    Most of the border are seen once or twice, so they are sent as 32 bits of the hash and a
+    number. Two that share both range and bits may be taken up needlessly. The others have
+    their text and language too, as compressed lines.
+    """
+    tables = texts.sparkSession.sparkContext.broadcast((before, known))
+    border_entry = _border_entry(min_count)
+
+    def count(batches: Iterator) -> Iterator:
+        for part in (p for batch in batches for p in parts_by_size(batch, 1, PART_BYTES)):
+            languages = part.column(0).dictionary_encode()
+            border, taken, lines = [], [], []
+            for i, lang in enumerate(languages.dictionary.to_pylist()):
+                rows = part.column(1).take(pa.array(np.flatnonzero(languages.indices.to_numpy() == i)))
+                end = f"\t{quote(lang, safe='')}\n".encode()
+                for hashes, phrases, n in phrase_counts(rows.cast(pa.binary()).to_pylist(), lang, max_words, *tables.value):
+                    entries = np.empty(len(n), border_entry if phrases is None else TAKEN_ENTRY)
+                    entries["hash"], entries["n"] = hashes.astype(np.uint32), n if phrases else np.minimum(n, min_count)
+                    (taken if phrases else border).append(((hashes >> np.uint64(32)) % np.uint64(RANGES), entries))
+                    lines += [phrase + end for phrase in phrases or ()]
+            yield _by_range(0, _joined(border, border_entry), _joined(taken, TAKEN_ENTRY), lines)
+
+    return texts.mapInArrow(count, PACKED)
+
+
+def _divided(rows: DataFrame, division: int, border_entry: np.dtype) -> DataFrame:
+    """Packed counts whose ranges are each divided into ``RANGES``, by the next bits of the hashes."""
+
+    def place(entries: np.ndarray) -> np.ndarray:
+        return (entries["hash"] // RANGES**division % RANGES).astype(np.uint64)
+
+    def divide(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for some in (p for batch in batches for p in parts_by_size(batch, 1, DIVIDED_BYTES)):
+            border = np.frombuffer(b"".join(some["border"].to_pylist()), border_entry)
+            taken = np.frombuffer(b"".join(some["numbers"].to_pylist()), TAKEN_ENTRY)
+            lines = b"".join(map(_unpacked, some["phrases"].to_pylist())).splitlines(keepends=True)
+            yield _by_range(some["range"][0].as_py(), (place(border), border), (place(taken), taken), lines)
+
+    return rows.groupBy("range").applyInArrow(divide, PACKED)
+
+
+def _joined(found: list[tuple[np.ndarray, np.ndarray]], entry: np.dtype) -> tuple[np.ndarray, np.ndarray]:
+    return np.concatenate([np.zeros(0, np.uint64), *(at for at, _ in found)]), np.concatenate([np.zeros(0, entry), *(x for _, x in found)])
+
+
+def _by_range(above: int, border: tuple[np.ndarray, np.ndarray], taken: tuple[np.ndarray, np.ndarray], lines: list[bytes]) -> pa.RecordBatch:
+    """A row for each range within ``above`` that has entries. ``border`` and ``taken`` are their ranges and themselves."""
+    present = np.union1d(border[0], taken[0])
+
+    def dealt(at: np.ndarray) -> tuple[np.ndarray, list[tuple[int, int]]]:
+        order = np.argsort(at, kind="stable")
+        return order, list(pairwise([*np.searchsorted(at[order], present).tolist(), len(at)]))
+
+    (border_order, border_edges), (taken_order, taken_edges) = dealt(border[0]), dealt(taken[0])
+    entries, numbers, lines = border[1][border_order], taken[1][taken_order], [lines[i] for i in taken_order.tolist()]
+    columns = {
+        "range": pa.array(above * RANGES + present.astype(np.int64)),
+        "border": pa.array([entries[a:b].tobytes() for a, b in border_edges if len(present)], pa.binary()),
+        "phrases": pa.array([_packed(b"".join(lines[a:b])) for a, b in taken_edges if len(present)], pa.binary()),
+        "numbers": pa.array([numbers[a:b].tobytes() for a, b in taken_edges if len(present)], pa.binary()),
+    }
+    return pa.RecordBatch.from_pydict(columns)
 
-    lines = b"\n".join(phrases) + b"\n"
-    return len(lines).to_bytes(8, "little") + pa.compress(lines, "zstd", asbytes=True)
 
+def _packed(lines: bytes) -> bytes:
+    """The lines compressed; their length comes first."""
+    return len(lines).to_bytes(8, "little") + pa.compress(lines, "zstd", asbytes=True) if lines else b""
 
-def _unpacked_lines(packed: bytes) -> bytes:
-    import pyarrow as pa
 
-    return pa.decompress(packed[8:], int.from_bytes(packed[:8], "little"), "zstd", asbytes=True)
+def _unpacked(packed: bytes) -> bytes:
+    return pa.decompress(packed[8:], int.from_bytes(packed[:8], "little"), "zstd", asbytes=True) if packed else b""
 
 
 def phrase_counts(
     texts: list[bytes], lang: str, max_words: int, before: np.ndarray | None, known: np.ndarray | None
 ) -> Iterator[tuple[np.ndarray, list[bytes] | None, np.ndarray]]:
     """Hashes, texts (no list for the border) and numbers of the phrases in texts of one language, by :func:`_counted`'s rule."""
-    import pyarrow as pa
     import xxhash
 
     # Each word with the blank behind it, marks that end a piece being words too.

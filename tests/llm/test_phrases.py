@@ -9,6 +9,7 @@ from collections import Counter, defaultdict
 import pytest
 from pyspark.sql import functions as F
 
+from readframe.llm import phrases
 from readframe.llm.phrases import collocations
 from readframe.sources.tables import table
 from tests.conftest import data_dir
@@ -60,3 +61,20 @@ def test_odd_documents_have_phrases(odd_docs, no_docs):
     rows = collocations(odd_docs.withColumn("phrase", F.lit("x")), min_count=2)
     assert {tuple(r) for r in rows.collect()} == plain_collocations([(r.lang, r.text) for r in odd_docs.collect()], 2, 2000)
     assert collocations(no_docs).count() == 0
+
+
+def test_rows_of_packed_counts_grow_with_the_corpus_not_its_square(spark):
+    texts = [("en", " ".join(f"w{i * j % 9973}" for j in range(1, 3000))) for i in range(1, 33)]
+    few, many = (spark.createDataFrame(some, "lang string, text string").repartition(len(some)) for some in (texts[:4], texts))
+    rows = [phrases._packed_counts(some, 4, None, None, 30).count() for some in (few, many)]
+    assert 0 < rows[1] <= phrases.RANGES * len(texts) and rows[1] < 8.5 * rows[0]
+
+
+def test_divided_ranges_give_the_same_phrases(spark, monkeypatch):
+    monkeypatch.setattr(phrases, "RANGES", 4)
+    monkeypatch.setattr(phrases, "RANGE_BYTES", 1 << 13)
+    docs = table(spark, data_dir("sf0.001"), "documents").limit(200).select("text", F.when(F.col("lang") != "en", F.concat("lang", F.lit("\t%\n"))).otherwise("en").alias("lang"))
+    docs = spark.createDataFrame(docs.collect(), docs.schema).repartition(3)
+    rows = collocations(docs, min_count=5).collect()
+    expected = plain_collocations([(r.lang, r.text) for r in docs.collect()], 5, 2000)
+    assert {tuple(r) for r in rows} == expected and len(expected) > 20
